@@ -179,3 +179,34 @@ def query_global_temp_view(spark, root):
     return sinks.query_global_temp_view(rr, "gv_race_results",
                                         "SELECT * FROM global_temp.gv_race_results WHERE race_year = :y",
                                         {"y": GLOBAL_VIEW_SEASON})
+
+
+# SQL over the raw landing tables stating what the join, scan and name examples return.
+
+_CIRCUITS_NOW = f"""
+  SELECT circuitId AS circuit_id, name AS circuit_name, location, country FROM circuits
+  WHERE file_date = (SELECT max(file_date) FROM circuits) AND circuitId < {explore.CIRCUIT_ID_BELOW}"""
+_RACES_NOW = f"""
+  SELECT * FROM (
+    SELECT DISTINCT ON (raceId) raceId, year, round, circuitId, name FROM races
+    ORDER BY raceId, file_date DESC, year DESC, round DESC, circuitId DESC, name DESC,
+             date DESC, time DESC, url DESC)
+  WHERE year = {explore.JOIN_SEASON}"""
+
+
+def _circuit_race_sql(how: str) -> str:
+    return (f"WITH c AS ({_CIRCUITS_NOW}), r AS ({_RACES_NOW}) "
+            f"SELECT c.circuit_name, c.location, c.country, r.name AS race_name, r.round "
+            f"FROM c {how} JOIN r ON c.circuit_id = r.circuitId")
+
+
+CIRCUIT_RACE_INNER_SQL = _circuit_race_sql("INNER")
+CIRCUIT_RACE_LEFT_SQL = _circuit_race_sql("LEFT")
+CIRCUIT_RACE_RIGHT_SQL = _circuit_race_sql("RIGHT")
+CIRCUIT_RACE_FULL_SQL = _circuit_race_sql("FULL")
+CIRCUITS_WITH_RACES_SQL = (f"WITH c AS ({_CIRCUITS_NOW}), r AS ({_RACES_NOW}) "
+                           "SELECT circuit_name, location, country FROM c "
+                           "WHERE circuit_id IN (SELECT circuitId FROM r)")
+SCAN_BATCH_SQL = f"SELECT * FROM results WHERE file_date = '{BATCH_DATE}'"
+FULL_NAME_SQL = ("SELECT driverId, name.forename || ' ' || name.surname AS name FROM drivers "
+                 "WHERE file_date = (SELECT max(file_date) FROM drivers)")

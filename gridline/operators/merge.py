@@ -35,9 +35,23 @@ def any_null(keys: Sequence[str]) -> Column:
     return functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def _ambiguity_guard(n: Column) -> Column:
-    return F.when(n > 1, F.raise_error(F.concat(
-        F.lit("ambiguous merge: "), n.cast("string"),
+AMBIGUOUS = "ambiguous merge"
+
+
+def is_ambiguous_merge(error: BaseException) -> bool:
+    """True when ``error`` is the failure raised by evaluating an ambiguous merge."""
+    return AMBIGUOUS in str(error)
+
+
+def _ambiguity_guard(n: Column, matched: Column) -> Column:
+    """Filter that raises when a matched target row has more than one source row.
+
+    It refers to both join sides (``matched`` tests a target-side window count, which the
+    optimizer cannot fold or infer), so it cannot be pushed below the join onto unmatched
+    source rows.
+    """
+    return F.when((n > 1) & matched, F.raise_error(F.concat(
+        F.lit(AMBIGUOUS + ": "), n.cast("string"),
         F.lit(" source rows match one target row")))).otherwise(F.lit(True))
 
 
@@ -55,8 +69,9 @@ def upsert_all(target: DataFrame | None, source: DataFrame, keys: Sequence[str])
     source = source.select(*cols)
     tkeys = target.select(*keys).where(~any_null(keys))
     counted = source.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    replaced = (target.select(*keys).join(counted, keys, "inner")
-                .where(_ambiguity_guard(F.col("_n"))).select(*cols))
+    marked = target.select(*keys).withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    replaced = (marked.join(counted, keys, "inner")
+                .where(_ambiguity_guard(F.col("_n"), F.col("_t") > 0)).select(*cols))
     kept = target.join(source.select(*keys).where(~any_null(keys)).distinct(), keys, "left_anti")
     inserted = source.join(tkeys.distinct(), keys, "left_anti")
     return kept.select(*cols).unionByName(replaced).unionByName(inserted.select(*cols))
@@ -78,7 +93,9 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
     types = dict(target.dtypes)
     src = source.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     s = src.select(*[F.col(k) for k in keys], F.col("_n"), *[F.col(u).alias(f"_s_{u}") for u in update])
-    matched = (target.join(s, keys, "inner").where(_ambiguity_guard(F.col("_n")))
+    marked = target.withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    matched = (marked.join(s, keys, "inner")
+               .where(_ambiguity_guard(F.col("_n"), F.col("_t") > 0))
                .select(*[F.col(f"_s_{c}").cast(types[c]).alias(c) if c in update
                          else (now_col.cast(types[c]).alias(c) if c == updated else F.col(c))
                          for c in cols]))

@@ -42,16 +42,21 @@ def write_table_overwrite(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def clustered(df: DataFrame, by: str) -> DataFrame:
+    """Rows of one partition value brought to one task, so each folder gets one file."""
+    return df.repartition(F.col(by))
+
+
 def write_table_partitioned(df: DataFrame, table: str, by: str) -> None:
     """Full refresh of a partitioned table; partitions missing from ``df`` disappear."""
-    df.write.mode("overwrite").format("parquet").partitionBy(by).saveAsTable(table)
+    clustered(df, by).write.mode("overwrite").format("parquet").partitionBy(by).saveAsTable(table)
 
 
 def write_path(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
     """Write files with no catalog entry; ``overwrite`` replaces, ``errorifexists`` refuses."""
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = clustered(df, partition_by).write.mode(mode).partitionBy(partition_by)
     w.parquet(path)
 
 
@@ -65,11 +70,12 @@ def overwrite_partitions(df: DataFrame, table: str, by: str) -> None:
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         cols = [c for c in spark.table(table).columns]
-        ordered = move_column_last(df.select(*cols), by)
+        ordered = clustered(move_column_last(df.select(*cols), by), by)
         with session_setting(spark, PARTITION_MODE, "dynamic"):
             ordered.write.mode("overwrite").insertInto(table)
     else:
-        move_column_last(df, by).write.mode("overwrite").format("parquet").partitionBy(by).saveAsTable(table)
+        (clustered(move_column_last(df, by), by).write.mode("overwrite").format("parquet")
+         .partitionBy(by).saveAsTable(table))
 
 
 def drop_empty_partitions(spark: SparkSession, table: str, by: str, keep: DataFrame) -> None:
