@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 W = "_w"          # number of identical copies a row stands for
+BASE = ""         # batch value of a stored state a replay continues from; sorts first
 FROM = "_from"    # batch that wrote the row version
 TO = "_to"        # batch that replaced it; null while current
 
@@ -215,8 +216,23 @@ def rejected_batches(rows: DataFrame, keys: Sequence[str], batch: str) -> list:
         cand.unpersist()
 
 
+def with_base(batches: DataFrame, base: DataFrame | None, batch: str, weight: str | None) -> DataFrame:
+    """Put a stored table in front of new batches as batch :data:`BASE`.
+
+    Continuing a replay from the table as it stands equals replaying every batch from the
+    start: stored copies of a key behave like the rows of the batch that first inserted it.
+    """
+    if base is None:
+        return batches
+    b = base.withColumn(batch, F.lit(BASE))
+    if weight is not None and weight not in base.columns:
+        b = b.withColumn(weight, F.lit(1).cast("long"))
+    return b.select(*batches.columns).unionByName(batches)
+
+
 def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_date",
-                   weight: str | None = None, skip_rejected: bool = True) -> DataFrame:
+                   weight: str | None = None, skip_rejected: bool = True,
+                   base: DataFrame | None = None) -> DataFrame:
     """History of a table built by merging every batch in ascending ``batch`` order.
 
     Equivalent to starting from an empty table and applying :func:`upsert_all` once per batch,
@@ -230,7 +246,7 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
     so the table then holds c copies of it. Rows with a null key are only ever inserted.
     """
     keys = list(keys)
-    rows = collapse(batches, weight)
+    rows = collapse(with_base(batches, base, batch, weight), weight)
     if skip_rejected:
         rows = materialize(rows)
     failed = rejected_batches(rows, keys, batch) if skip_rejected else []
@@ -265,7 +281,8 @@ def state_at(history: DataFrame, at=None) -> DataFrame:
 
 def replay_column_upserts(batches: DataFrame, keys: Sequence[str], update: Sequence[str],
                           now, batch: str = "file_date", weight: str | None = None,
-                          created: str = "created_date", updated: str = "updated_date") -> DataFrame:
+                          created: str = "created_date", updated: str = "updated_date",
+                          base: DataFrame | None = None) -> DataFrame:
     """Final table of merging every batch in order with :func:`upsert_columns` semantics.
 
     Per key, the rows of the first batch carrying it are the stored rows; they keep their own
@@ -274,11 +291,15 @@ def replay_column_upserts(batches: DataFrame, keys: Sequence[str], update: Seque
     Returns collapsed rows (``_w`` copies).
     """
     keys, update = list(keys), list(update)
-    rows = materialize(collapse(batches, weight))
+    if base is not None:
+        # Stored rows keep their stamps; new batches bring none yet.
+        batches = batches.withColumns({created: F.lit(None).cast("timestamp"),
+                                       updated: F.lit(None).cast("timestamp")})
+    rows = materialize(collapse(with_base(batches, base, batch, weight), weight))
     failed = rejected_batches(rows, keys, batch)
     if failed:
         rows = rows.where(~F.col(batch).isin(failed))
-    cols = [c for c in batches.columns if c not in (weight, batch)]
+    cols = [c for c in batches.columns if c not in (weight, batch, created, updated)]
     nk = any_null(keys)
     b = F.col(batch)
     wk = Window.partitionBy(*keys)
@@ -288,12 +309,16 @@ def replay_column_upserts(batches: DataFrame, keys: Sequence[str], update: Seque
     for u in update:
         keyed = keyed.withColumn(f"_u_{u}", F.max_by(F.col(u), b).over(wk))
     changed = F.col("_last") != F.col("_first")
+    stored = b == F.lit(BASE)
+    created_col = (F.when(stored, F.col(created)).otherwise(F.lit(now)) if created in rows.columns
+                   else F.lit(now))
+    old_updated = F.col(updated) if updated in rows.columns else F.lit(None)
     keyed = keyed.where(b == F.col("_first")).select(
         *[F.when(changed, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c)
           for c in cols],
-        F.lit(now).alias(created),
-        F.when(changed, F.lit(now)).alias(updated),
+        created_col.cast("timestamp").alias(created),
+        F.when(changed, F.lit(now)).otherwise(old_updated).cast("timestamp").alias(updated),
         W)
-    loose = rows.where(nk).select(*cols, F.lit(now).alias(created),
-                                  F.lit(None).cast(keyed.schema[updated].dataType).alias(updated), W)
+    loose = rows.where(nk).select(*cols, created_col.cast("timestamp").alias(created),
+                                  old_updated.cast("timestamp").alias(updated), W)
     return keyed.unionByName(loose)

@@ -176,3 +176,26 @@ def merge_delivery(current: DataFrame | None, delivery: DataFrame, feed: str, da
     if feed == "results":
         rows = dedup_results(rows)
     return merge.upsert_all(current, rows, FEEDS[feed].keys)
+
+
+def continue_fact_history(stored: DataFrame | None, deliveries: DataFrame, feed: str, data_source: str,
+                          now) -> DataFrame:
+    """Row versions of a fact table after merging ``deliveries`` in date order into ``stored``.
+
+    The stored table is the base state (see :func:`gridline.operators.merge.with_base`); the
+    result equals loading every delivery from scratch. The helper column ``_b`` orders the
+    batches, so the rows' own ``file_date`` is left untouched.
+    """
+    spec = FEEDS[feed]
+    rows = prepare(feed, deliveries, data_source, now)
+    if feed == "results":
+        rows = dedup_results(rows)
+    rows = rows.select(*spec.columns).withColumn("_b", F.col("file_date"))
+    base = stored.select(*spec.columns) if stored is not None else None
+    return merge.replay_upserts(rows, spec.keys, batch="_b", base=base)
+
+
+def continue_fact_table(stored: DataFrame | None, deliveries: DataFrame, feed: str, data_source: str,
+                        now) -> DataFrame:
+    hist = continue_fact_history(stored, deliveries, feed, data_source, now)
+    return merge.expand(merge.state_at(hist)).select(*FEEDS[feed].columns)

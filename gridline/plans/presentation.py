@@ -70,10 +70,14 @@ def _batch_rows(landing: dict, file_date: str | None, data_source: str, now) ->
     return hist.where(F.col(FROM) == F.col("file_date")).drop(TO)
 
 
-def race_results_batches(landing: dict, file_date: str | None, data_source: str, now) -> DataFrame:
-    """Each batch's results joined to the race, circuit, driver and team in force for it."""
+def written_rows(history: DataFrame, batch: str = "file_date") -> DataFrame:
+    """Rows each new batch wrote into a table, from its row versions (stored rows excluded)."""
+    return history.where((F.col(FROM) == F.col(batch)) & (F.col(FROM) != F.lit(merge.BASE))).drop(TO)
+
+
+def join_race_results(res: DataFrame, landing: dict, file_date: str | None, now) -> DataFrame:
+    """Results rows joined to the race, circuit, driver and team in force for their batch."""
     e = F.col("file_date")
-    res = _batch_rows(landing, file_date, data_source, now)
     rv = races_in_force(raw.until(landing["races"], file_date))
     cv = circuits_in_force(raw.until(landing["circuits"], file_date))
     dv = drivers_in_force(raw.until(landing["drivers"], file_date))
@@ -88,6 +92,11 @@ def race_results_batches(landing: dict, file_date: str | None, data_source: str,
                     "file_date", F.lit(now).cast("timestamp").alias("created_date"), W)
 
 
+def race_results_batches(landing: dict, file_date: str | None, data_source: str, now) -> DataFrame:
+    """Each batch's results joined to the race, circuit, driver and team in force for it."""
+    return join_race_results(_batch_rows(landing, file_date, data_source, now), landing, file_date, now)
+
+
 def race_results_history(landing: dict, file_date: str | None, data_source: str, now) -> DataFrame:
     """Row versions of ``race_results`` after every batch up to ``file_date``."""
     return merge.replay_upserts(race_results_batches(landing, file_date, data_source, now),
@@ -122,7 +131,8 @@ def standings_batches(rr_history: DataFrame, groups: Sequence[str]) -> DataFrame
     gives each touched season's standings after each batch without materialising every state.
     """
     g = ["race_year", *groups]
-    touched = rr_history.select("race_year", F.col(FROM).alias("_e")).distinct()
+    touched = (rr_history.where(F.col(FROM) != F.lit(merge.BASE))
+               .select("race_year", F.col(FROM).alias("_e")).distinct())
     pre = rr_history.groupBy(*g, FROM, TO).agg(
         F.sum(F.col("points").cast("double") * F.col(W)).alias("_pts"),
         F.sum(F.when(F.col("position") == 1, F.col(W)).otherwise(F.lit(0))).alias("_wins"))
@@ -133,14 +143,14 @@ def standings_batches(rr_history: DataFrame, groups: Sequence[str]) -> DataFrame
     return agg.withColumn("rank", F.rank().over(w))
 
 
-def driver_standings_history(rr_history: DataFrame) -> DataFrame:
+def driver_standings_history(rr_history: DataFrame, base: DataFrame | None = None) -> DataFrame:
     b = standings_batches(rr_history, ["driver_name", "driver_nationality"])
-    return merge.replay_upserts(b, ["driver_name", "race_year"], batch="_e")
+    return merge.replay_upserts(b, ["driver_name", "race_year"], batch="_e", base=base)
 
 
-def constructor_standings_history(rr_history: DataFrame) -> DataFrame:
+def constructor_standings_history(rr_history: DataFrame, base: DataFrame | None = None) -> DataFrame:
     b = standings_batches(rr_history, ["team"])
-    return merge.replay_upserts(b, ["team", "race_year"], batch="_e")
+    return merge.replay_upserts(b, ["team", "race_year"], batch="_e", base=base)
 
 
 DRIVER_STANDINGS_COLUMNS = ("race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank")
