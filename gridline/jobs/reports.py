@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridline.jobs.common import Inputs
 from gridline.operators import merge
-from gridline.plans import dominance, explore, presentation
+from gridline.plans import dominance, explore, ingest, presentation
 
 
 def _rr(i: Inputs) -> DataFrame:
@@ -133,3 +133,9 @@ def season_points_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_in_values(spark: SparkSession, root: str) -> DataFrame:
     return explore.filter_in_values(_rr(Inputs(spark, root)), "race_year", RANKED_SEASONS)
+
+
+def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    """Fastest lap per driver and race, ranked within each race, from processed lap times."""
+    i = Inputs(spark, root)
+    return explore.fastest_laps(ingest.fact_table(i["lap_times"], "lap_times", None, i.source, i.now))

@@ -120,3 +120,20 @@ def filter_ranges(df: DataFrame, column: str, ranges: Sequence[tuple]) -> DataFr
     for lo, hi in ranges:
         cond = cond | F.col(column).between(lo, hi)
     return df.where(cond)
+
+
+def fastest_laps(lap_times: DataFrame) -> DataFrame:
+    """Each driver's fastest lap in each race, ranked within the race (1 = fastest).
+
+    Reads processed lap times. Laps without a time are ignored; a driver's tie between two
+    laps keeps the earlier lap. The per-driver minimum is a grouped ``min`` of a struct led by
+    the lap time, which Spark pre-aggregates before the shuffle, so a driver with a very large
+    share of laps costs no more than any other group; the rank then sees one row per driver.
+    """
+    best = (lap_times.where(F.col("milliseconds").isNotNull())
+            .groupBy("race_id", "driver_id")
+            .agg(F.min(F.struct("milliseconds", "lap", "time")).alias("_b")))
+    w = Window.partitionBy("race_id").orderBy(F.asc("_b.milliseconds"))
+    return best.select("race_id", "driver_id", F.col("_b.lap").alias("lap"),
+                       F.col("_b.time").alias("time"), F.col("_b.milliseconds").alias("milliseconds"),
+                       F.rank().over(w).alias("rank_in_race"))
