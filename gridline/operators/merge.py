@@ -157,19 +157,18 @@ def collapse(df: DataFrame, weight: str | None = None) -> DataFrame:
 def expand(df: DataFrame, weight: str = W) -> DataFrame:
     """Turn a copy count back into repeated rows (inverse of :func:`collapse`).
 
-    Counts above :data:`EXPAND_CHUNK` are first split into chunks that are redistributed, so
-    no task generates more than one chunk's worth of copies of a single row.
+    One pass with two generators: a count is cut into chunks of at most
+    :data:`EXPAND_CHUNK` copies, and each chunk is generated on its own, so no array grows
+    with the count and the upstream plan is evaluated once.
     """
     cols = [c for c in df.columns if c != weight]
-    chunks = F.sequence(F.lit(0), ((F.col(weight) - 1) / EXPAND_CHUNK).cast("long"))
-    big = F.col(weight) > EXPAND_CHUNK
-    small_part = df.where(~big).select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(weight).cast("int"))).alias("_x"))
-    big_part = (df.where(big)
-                .select(*cols, F.col(weight), F.explode(chunks).alias("_chunk"))
-                .repartition("_chunk", *cols[:1])
-                .select(*cols, F.explode(F.array_repeat(F.lit(0), F.least(
-                    F.lit(EXPAND_CHUNK), F.col(weight) - F.col("_chunk") * EXPAND_CHUNK).cast("int"))).alias("_x")))
-    return small_part.unionByName(big_part).drop("_x")
+    n = F.col(weight)
+    chunks = F.sequence(F.lit(0).cast("long"), ((n - 1) / EXPAND_CHUNK).cast("long"))
+    size = F.least(F.lit(EXPAND_CHUNK).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK).cast("int")
+    return (df.where(n > 0)
+            .select(*cols, n, F.explode(chunks).alias("_chunk"))
+            .select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_x"))
+            .drop("_x"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -232,7 +231,7 @@ def with_base(batches: DataFrame, base: DataFrame | None, batch: str, weight: st
 
 def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_date",
                    weight: str | None = None, skip_rejected: bool = True,
-                   base: DataFrame | None = None) -> DataFrame:
+                   base: DataFrame | None = None, reuse: bool = True) -> DataFrame:
     """History of a table built by merging every batch in ascending ``batch`` order.
 
     Equivalent to starting from an empty table and applying :func:`upsert_all` once per batch,
@@ -241,13 +240,17 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
     ``_to`` (batch that replaced it, null while current). Use :func:`state_at` for the table
     as it stood after any batch.
 
+    ``reuse`` writes the collapsed rows to the checkpoint folder once, for inputs that are
+    costly to recompute (derived tables); a replay straight from a landing scan can skip it
+    and read the source twice instead.
+
     Semantics per key: the first batch carrying the key inserts all of its rows (c copies); each
     later accepted batch carries exactly one row for the key, which replaces every stored copy,
     so the table then holds c copies of it. Rows with a null key are only ever inserted.
     """
     keys = list(keys)
     rows = collapse(with_base(batches, base, batch, weight), weight)
-    if skip_rejected:
+    if skip_rejected and reuse:
         rows = materialize(rows)
     failed = rejected_batches(rows, keys, batch) if skip_rejected else []
     if failed:
