@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from gridline.functions.columns import move_column_last
 
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Folder name Spark gives the partition of a null value.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @contextmanager
@@ -85,10 +87,10 @@ def drop_empty_partitions(spark: SparkSession, table: str, by: str, keep: DataFr
     """
     listed = list_partitions(spark, table)
     vals = listed.select(F.regexp_extract("partition", f"^{by}=(.*)$", 1).alias("v"))
-    present = keep.select(F.col(by).cast("string").alias("v")).distinct()
+    present = keep.select(F.coalesce(F.col(by).cast("string"), F.lit(DEFAULT_PARTITION)).alias("v")).distinct()
     gone = [r["v"] for r in vals.join(present, ["v"], "left_anti").collect()]
     for v in gone:
-        spec = f"{by} = NULL" if v == "__HIVE_DEFAULT_PARTITION__" else f"{by} = '{v}'"
+        spec = f"{by} = NULL" if v == DEFAULT_PARTITION else f"{by} = '{v}'"
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
