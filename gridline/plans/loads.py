@@ -93,3 +93,18 @@ def new_database(spark: SparkSession, label: str) -> str:
     name = f"gridline_{label}_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{fresh_dir(spark, label)}'")
     return name
+
+
+def adopt_table(spark: SparkSession, source: str, out_root: str, committed_at) -> tuple[DataFrame, DataFrame]:
+    """Start row history for an existing Parquet folder or table (``source``).
+
+    Writes ``out_root/history`` (every stored row, repeats kept, opened at version 0) and
+    ``out_root/versions`` (one CONVERT entry); the source files are only read.
+    """
+    from gridline.operators import history
+    is_path = "/" in source or ":" in source
+    rows = spark.read.parquet(source) if is_path else spark.table(source)
+    hist, versions = history.adopt(rows, committed_at)
+    hist.write.mode("errorifexists").parquet(f"{out_root}/history")
+    versions.write.mode("errorifexists").parquet(f"{out_root}/versions")
+    return spark.read.parquet(f"{out_root}/history"), spark.read.parquet(f"{out_root}/versions")
