@@ -172,16 +172,14 @@ def expand(df: DataFrame, weight: str = W) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Checkpoint ``df`` to the session's checkpoint folder (eagerly) and continue from it.
 
     Used where one intermediate result feeds both a decision (an action) and the main plan:
-    the rows are computed once, lineage is cut, and a lost executor re-reads the shared
-    checkpoint instead of recomputing upstream loads.
+    the rows are computed once, lineage is cut, and a lost executor re-reads the shared copy
+    instead of recomputing upstream loads.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        from gridline.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(df.sparkSession)
+    from gridline.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -197,8 +195,12 @@ def rejected_batches(rows: DataFrame, keys: Sequence[str], batch: str) -> list:
     keys = list(keys)
     per_batch = (rows.where(~any_null(keys)).groupBy(*keys, batch).agg(F.sum(W).alias("_n")))
     wk = Window.partitionBy(*keys)
+    # Keys that arrive twice in some batch, with every batch that carried them.
     cand = (per_batch.withColumn("_mx", F.max("_n").over(wk)).where(F.col("_mx") >= 2)
             .drop("_mx").persist())
+    if cand.limit(1).count() == 0:
+        cand.unpersist()
+        return []
     try:
         failed: list = []
         while True:
@@ -231,7 +233,8 @@ def with_base(batches: DataFrame, base: DataFrame | None, batch: str, weight: st
 
 def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_date",
                    weight: str | None = None, skip_rejected: bool = True,
-                   base: DataFrame | None = None, reuse: bool = True) -> DataFrame:
+                   base: DataFrame | None = None, reuse: bool = True,
+                   unique_rows: bool = False) -> DataFrame:
     """History of a table built by merging every batch in ascending ``batch`` order.
 
     Equivalent to starting from an empty table and applying :func:`upsert_all` once per batch,
@@ -240,7 +243,8 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
     ``_to`` (batch that replaced it, null while current). Use :func:`state_at` for the table
     as it stood after any batch.
 
-    ``reuse`` writes the collapsed rows to the checkpoint folder once, for inputs that are
+    ``unique_rows`` states that no two input rows are identical (nor carry a weight), so
+    the folding of copies can be skipped. ``reuse`` writes the collapsed rows to the checkpoint folder once, for inputs that are
     costly to recompute (derived tables); a replay straight from a landing scan can skip it
     and read the source twice instead.
 
@@ -249,7 +253,10 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
     so the table then holds c copies of it. Rows with a null key are only ever inserted.
     """
     keys = list(keys)
-    rows = collapse(with_base(batches, base, batch, weight), weight)
+    if unique_rows and base is None and weight is None:
+        rows = batches.withColumn(W, F.lit(1).cast("long"))
+    else:
+        rows = collapse(with_base(batches, base, batch, weight), weight)
     if skip_rejected and reuse:
         rows = materialize(rows)
     failed = rejected_batches(rows, keys, batch) if skip_rejected else []
@@ -257,12 +264,14 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
         rows = rows.where(~F.col(batch).isin(failed))
     nk = any_null(keys)
     b = F.col(batch)
-    wk = Window.partitionBy(*keys)
+    # One ordering for every window function, so each partition is sorted once.
+    wo = Window.partitionBy(*keys).orderBy(b)
+    wk = wo.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     keyed = (rows.where(~nk)
              .withColumn("_first", F.min(b).over(wk))
              .withColumn("_second", F.min(F.when(b != F.col("_first"), b)).over(wk))
              .withColumn("_c", F.sum(F.when(b == F.col("_first"), F.col(W))).over(wk))
-             .withColumn("_lead", F.lead(b).over(Window.partitionBy(*keys).orderBy(b))))
+             .withColumn("_lead", F.lead(b).over(wo)))
     first = b == F.col("_first")
     keyed = keyed.select(
         *[c for c in batches.columns if c != weight],

@@ -156,8 +156,9 @@ def fact_history(raw_df: DataFrame, feed: str, file_date: str | None, data_sourc
     See :func:`gridline.operators.merge.replay_upserts` for the columns and semantics.
     """
     spec = FEEDS[feed]
+    # Results are already one row per race, driver and delivery, so no row repeats.
     return merge.replay_upserts(fact_batches(raw_df, feed, file_date, data_source, now),
-                                spec.keys, batch="file_date")
+                                spec.keys, batch="file_date", unique_rows=feed == "results")
 
 
 def fact_table(raw_df: DataFrame, feed: str, file_date: str | None, data_source: str, now) -> DataFrame:
