@@ -53,8 +53,8 @@ def affected_seasons(spark: SparkSession, root: str) -> DataFrame:
     """All race_results rows of the seasons the last delivery touched, from any batch."""
     i = Inputs(spark, root)
     rr = _rr(i)
-    touched = rr.where(F.col("file_date") == F.lit(i.last_date)).select("race_year").distinct()
-    return rr.join(touched, ["race_year"], "left_semi").select(*presentation.RACE_RESULTS_COLUMNS)
+    batch = rr.where(F.col("file_date") == F.lit(i.last_date))
+    return merge.affected_groups(rr, batch, ["race_year"]).select(*presentation.RACE_RESULTS_COLUMNS)
 
 
 def dominant_drivers(spark: SparkSession, root: str) -> DataFrame:

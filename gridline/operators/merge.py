@@ -142,6 +142,16 @@ def delete_where(target: DataFrame, condition: Column | str) -> DataFrame:
     return target.where(~F.coalesce(cond, F.lit(False)))
 
 
+def affected_groups(df: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row of ``df``, from any batch, whose group a change touched.
+
+    The touched group values stay a DataFrame (a semi join), so nothing is collected to the
+    driver however many groups a batch touches. A null group value matches nothing.
+    """
+    keys = list(keys)
+    return df.join(changed.select(*keys).distinct(), keys, "left_semi")
+
+
 # --------------------------------------------------------------------------------------------
 # Replays of many batches
 
