@@ -27,8 +27,8 @@ BASE = ""         # batch value of a stored state a replay continues from; sorts
 FROM = "_from"    # batch that wrote the row version
 TO = "_to"        # batch that replaced it; null while current
 
-# Copies of one row are expanded in chunks of this size so one heavily repeated row is
-# spread over many tasks instead of being generated by one.
+# Copies of one row are generated in chunks of at most this many, so no array grows with
+# the number of copies.
 EXPAND_CHUNK = 100_000
 
 
@@ -68,16 +68,28 @@ def upsert_all(target: DataFrame | None, source: DataFrame, keys: Sequence[str])
         return source
     cols = target.columns
     source = source.select(*cols)
-    tkeys = target.select(*keys).where(~any_null(keys))
-    counted = source.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    marked = target.select(*keys).withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    replaced = (marked.join(counted, keys, "inner")
-                .where(_ambiguity_guard(F.col("_n"), F.col("_t") > 0)).select(*cols))
-    kept = target.join(source.select(*keys).where(~any_null(keys)).distinct(), keys, "left_anti")
-    inserted = source.join(tkeys.distinct(), keys, "left_anti")
+    matched = _matched_keys(target, source, keys)
+    # Each matched key has exactly one source row (else the guard raised); it replaces every
+    # stored copy, so it is repeated as many times as the target held the key.
+    replaced = expand(source.join(matched, keys, "inner").select(*cols, F.col("_t").alias(W)))
+    kept = target.join(matched.select(*keys), keys, "left_anti")
+    inserted = source.join(matched.select(*keys), keys, "left_anti")
     return kept.select(*cols).unionByName(replaced).unionByName(inserted.select(*cols))
 
 
+def _matched_keys(target: DataFrame, source: DataFrame, keys: list) -> DataFrame:
+    """Keys present on both sides with the target's copy count ``_t``.
+
+    Both sides are reduced to one row per key by grouped counts (combined map-side, so a key
+    with very many copies costs one row per task), then joined. Evaluation raises when a
+    matched key has more than one source row.
+    """
+    t = target.where(~any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_t"))
+    s = source.where(~any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return (t.join(s, keys, "inner").where(_ambiguity_guard(F.col("_n"), F.col("_t") > 0))
+            .select(*keys, "_t"))
+
+
 def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    update: Sequence[str], insert: Sequence[str], now,
                    created: str = "createdDate", updated: str = "updatedDate") -> DataFrame:
@@ -92,21 +104,20 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
     now_col = F.lit(now)
     cols = target.columns
     types = dict(target.dtypes)
-    src = source.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    s = src.select(*[F.col(k) for k in keys], F.col("_n"), *[F.col(u).alias(f"_s_{u}") for u in update])
-    marked = target.withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    matched = (marked.join(s, keys, "inner")
-               .where(_ambiguity_guard(F.col("_n"), F.col("_t") > 0))
+    matched = _matched_keys(target, source, keys)
+    s = source.join(matched.select(*keys), keys, "inner").select(
+        *keys, *[F.col(u).alias(f"_s_{u}") for u in update])
+    changed = (target.join(s, keys, "inner")
                .select(*[F.col(f"_s_{c}").cast(types[c]).alias(c) if c in update
                          else (now_col.cast(types[c]).alias(c) if c == updated else F.col(c))
                          for c in cols]))
-    kept = target.join(source.select(*keys).where(~any_null(keys)).distinct(), keys, "left_anti")
-    new = source.join(target.select(*keys).where(~any_null(keys)).distinct(), keys, "left_anti")
+    kept = target.join(matched.select(*keys), keys, "left_anti")
+    new = source.join(matched.select(*keys), keys, "left_anti")
     inserted = new.select(*[
         F.col(c).cast(types[c]).alias(c) if c in insert
         else (now_col.cast(types[c]).alias(c) if c == created else F.lit(None).cast(types[c]).alias(c))
         for c in cols])
-    return kept.select(*cols).unionByName(matched).unionByName(inserted)
+    return kept.select(*cols).unionByName(changed).unionByName(inserted)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
