@@ -139,3 +139,15 @@ def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
     """Fastest lap per driver and race, ranked within each race, from processed lap times."""
     i = Inputs(spark, root)
     return explore.fastest_laps(ingest.fact_table(i["lap_times"], "lap_times", None, i.source, i.now))
+
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stops and stationary time per driver and race, from processed pit stops."""
+    i = Inputs(spark, root)
+    return explore.pit_stop_summary(ingest.fact_table(i["pit_stops"], "pit_stops", None, i.source, i.now))
+
+
+def qualifying_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Best qualifying time, gap to pole and rank by time per entry, from processed qualifying."""
+    i = Inputs(spark, root)
+    return explore.qualifying_gap(ingest.fact_table(i["qualifying"], "qualifying", None, i.source, i.now))

@@ -137,3 +137,41 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
     return best.select("race_id", "driver_id", F.col("_b.lap").alias("lap"),
                        F.col("_b.time").alias("time"), F.col("_b.milliseconds").alias("milliseconds"),
                        F.rank().over(w).alias("rank_in_race"))
+
+
+# Qualifying and lap times are delivered as text in this form: minutes, seconds, milliseconds.
+LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
+
+
+def lap_time_millis(text):
+    """Milliseconds of an ``m:ss.SSS`` time; null for placeholders, empty or other text."""
+    t = F.col(text) if isinstance(text, str) else text
+    minutes, seconds, millis = (F.regexp_extract(t, LAP_TIME_PATTERN, i).cast("int") for i in (1, 2, 3))
+    return F.when(t.rlike(LAP_TIME_PATTERN), minutes * 60000 + seconds * 1000 + millis)
+
+
+def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
+    """Stops, total stationary time and first and last stop lap per driver and race.
+
+    Reads processed pit stops; a grouped aggregate, combined map-side before the shuffle.
+    """
+    return pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum("milliseconds").cast("long").alias("total_milliseconds"),
+        F.min("lap").alias("first_stop_lap"), F.max("lap").alias("last_stop_lap"))
+
+
+def qualifying_gap(qualifying: DataFrame) -> DataFrame:
+    """Each entry's best qualifying time, its gap to the race's pole time and its rank by time.
+
+    Reads processed qualifying. The best time is the fastest valid one of the three sessions;
+    entries without any valid time keep a null time and rank last. The window sees one row
+    per entry of one race.
+    """
+    best = F.least(lap_time_millis("q1"), lap_time_millis("q2"), lap_time_millis("q3"))
+    rows = qualifying.select("race_id", "driver_id", "qualify_id", best.alias("best_milliseconds"))
+    w = Window.partitionBy("race_id")
+    return rows.select(
+        "race_id", "driver_id", "qualify_id", "best_milliseconds",
+        (F.col("best_milliseconds") - F.min("best_milliseconds").over(w)).alias("gap_milliseconds"),
+        F.rank().over(w.orderBy(F.asc_nulls_last("best_milliseconds"))).alias("rank_by_time"))
