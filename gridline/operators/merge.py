@@ -90,6 +90,16 @@ def _matched_keys(target: DataFrame, source: DataFrame, keys: list) -> DataFrame
             .select(*keys, "_t"))
 
 
+def is_ambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> bool:
+    """True when some target row would be matched by two or more source rows (one query over
+    grouped key counts)."""
+    keys = list(keys)
+    t = target.where(~any_null(keys)).select(*keys).distinct()
+    s = (source.where(~any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+         .where(F.col("_n") > 1))
+    return s.join(t, keys, "left_semi").limit(1).count() > 0
+
+
 def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    update: Sequence[str], insert: Sequence[str], now,
                    created: str = "createdDate", updated: str = "updatedDate") -> DataFrame:

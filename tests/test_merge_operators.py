@@ -111,3 +111,9 @@ def test_expand_spreads_large_counts(spark, monkeypatch):
     counted = spark.createDataFrame([("a", 10), ("b", 2), ("c", 3)], "v STRING, _w LONG")
     out = merge.expand(counted)
     assert sorted(r["v"] for r in out.collect()) == ["a"] * 10 + ["b"] * 2 + ["c"] * 3
+
+
+def test_is_ambiguous(spark):
+    target = df(spark, [(1, "a", "t"), (None, "n", "t")])
+    assert not merge.is_ambiguous(target, df(spark, [(2, "x", "s"), (2, "y", "s"), (None, "n", "s"), (None, "m", "s")]), ["k"])
+    assert merge.is_ambiguous(target, df(spark, [(1, "x", "s"), (1, "y", "s")]), ["k"])
