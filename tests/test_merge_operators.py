@@ -117,3 +117,18 @@ def test_is_ambiguous(spark):
     target = df(spark, [(1, "a", "t"), (None, "n", "t")])
     assert not merge.is_ambiguous(target, df(spark, [(2, "x", "s"), (2, "y", "s"), (None, "n", "s"), (None, "m", "s")]), ["k"])
     assert merge.is_ambiguous(target, df(spark, [(1, "x", "s"), (1, "y", "s")]), ["k"])
+
+
+def test_replay_with_a_heavily_repeated_key(spark, monkeypatch):
+    # One key arrives 300,000 times in its first batch (a third of all rows), then a later
+    # batch corrects it; every stored copy must take the correction.
+    monkeypatch.setattr(merge, "EXPAND_CHUNK", 7_000)
+    hot = spark.range(300_000).select(F.lit(1).cast("long").alias("k"), F.lit("x").alias("v"), F.lit("d1").alias("b"))
+    rest = spark.range(2, 600_002).select(F.col("id").alias("k"), F.lit("y").alias("v"), F.lit("d1").alias("b"))
+    fix = df(spark, [(1, "x2", "d2"), (5, "y2", "d2")])
+    hist = merge.replay_upserts(hot.unionByName(rest).unionByName(fix), ["k"], batch="b")
+    out = merge.expand(merge.state_at(hist))
+    counts = {(r["k"], r["v"]): r["n"] for r in out.where("k IN (1, 5)").groupBy("k", "v")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {(1, "x2"): 300_000, (5, "y2"): 1}
+    assert out.count() == 900_000
