@@ -78,3 +78,21 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.01/results.parquet").where(F.col("file_date") == "2021-03-28")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date,2021-03-28)]" in plan
+
+
+def test_dated_delivery_folders(spark, tmp_path):
+    from gridline.sources import schemas
+    root = tmp_path / "raw"
+    # Two deliveries of made-up results in the dated-folder layout; the second has a bad number.
+    for date, lines in (("2021-03-21", ['{"resultId": 1, "raceId": 10, "driverId": 5, "points": 25.0}']),
+                        ("2021-03-28", ['{"resultId": 2, "raceId": 11, "driverId": 5, "points": "x"}',
+                                        '{"resultId": 3, "raceId": 11, "driverId": 6, "points": 18.5}'])):
+        d = root / date / "results.json"
+        d.mkdir(parents=True)
+        (d / "part-0.json").write_text("\n".join(lines) + "\n")
+    one = files.read_delivery(spark, str(root), "results", "2021-03-28")
+    assert sorted(r["resultId"] for r in one.collect()) == [2, 3]
+    both = files.read_dated_deliveries(spark, str(root), "results", ["2021-03-21", "2021-03-28"])
+    got = sorted((r["resultId"], r["file_date"], r["points"]) for r in both.collect())
+    assert got == [(1, "2021-03-21", 25.0), (2, "2021-03-28", None), (3, "2021-03-28", 18.5)]
+    assert both.columns == [f.split()[0] for f in schemas.RESULTS.split(", ")] + ["file_date"]
