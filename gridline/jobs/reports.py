@@ -151,3 +151,9 @@ def qualifying_gap(spark: SparkSession, root: str) -> DataFrame:
     """Best qualifying time, gap to pole and rank by time per entry, from processed qualifying."""
     i = Inputs(spark, root)
     return explore.qualifying_gap(ingest.fact_table(i["qualifying"], "qualifying", None, i.source, i.now))
+
+
+def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Places gained or lost per driver and race, from processed lap times."""
+    i = Inputs(spark, root)
+    return explore.lap_position_changes(ingest.fact_table(i["lap_times"], "lap_times", None, i.source, i.now))

@@ -175,3 +175,18 @@ def qualifying_gap(qualifying: DataFrame) -> DataFrame:
         "race_id", "driver_id", "qualify_id", "best_milliseconds",
         (F.col("best_milliseconds") - F.min("best_milliseconds").over(w)).alias("gap_milliseconds"),
         F.rank().over(w.orderBy(F.asc_nulls_last("best_milliseconds"))).alias("rank_by_time"))
+
+
+def lap_position_changes(lap_times: DataFrame) -> DataFrame:
+    """Places gained (positive) or lost per driver and race, from the running order.
+
+    Compares the position after the first and after the last recorded lap that has a position;
+    a lap recorded with two positions counts with the better one. Reads processed lap times; ``min_by``/``max_by`` per group are combined map-side, so a
+    driver with a large share of laps is no heavier than any other group.
+    """
+    laps = lap_times.where(F.col("position").isNotNull() & F.col("lap").isNotNull())
+    per = laps.groupBy("race_id", "driver_id").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
+        F.min_by("position", F.struct("lap", "position")).alias("start_position"),
+        F.max_by("position", F.struct("lap", F.col("position") * -1)).alias("end_position"))
+    return per.withColumn("places_gained", F.col("start_position") - F.col("end_position"))

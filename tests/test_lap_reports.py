@@ -60,3 +60,25 @@ def test_qualifying_gap(spark):
         assert out[q]["gap_milliseconds"] == (None if b is None else b - pole)
         faster = sum(1 for k, v in best.items() if race[k] == race[q] and v is not None and (b is None or v < b))
         assert out[q]["rank_by_time"] == faster + 1
+
+
+def test_lap_position_changes(spark):
+    # A repeated lap with two positions (the better one counts), a lap without a position,
+    # and a driver with one lap.
+    rows = [(1, 10, 1, 5), (1, 10, 2, 3), (1, 10, 3, 2), (1, 10, 3, 4), (1, 11, 1, 1), (1, 11, 2, None),
+            (1, 11, 3, 6), (2, 10, 1, 7), (2, 12, None, 3)]
+    df = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, lap INT, position INT")
+    expected = {}
+    for race, drv, lap, pos in rows:
+        if lap is None or pos is None:
+            continue
+        expected.setdefault((race, drv), []).append((lap, pos))
+    want = {}
+    for k, laps in expected.items():
+        first = min(laps)
+        last = max(laps, key=lambda x: (x[0], -x[1]))
+        want[k] = (first[0], last[0], first[1], last[1], first[1] - last[1])
+    got = {(r["race_id"], r["driver_id"]): (r["first_lap"], r["last_lap"], r["start_position"],
+                                            r["end_position"], r["places_gained"])
+           for r in explore.lap_position_changes(df).collect()}
+    assert got == want
