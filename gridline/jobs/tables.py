@@ -210,3 +210,9 @@ CIRCUITS_WITH_RACES_SQL = (f"WITH c AS ({_CIRCUITS_NOW}), r AS ({_RACES_NOW}) "
 SCAN_BATCH_SQL = f"SELECT * FROM results WHERE file_date = '{BATCH_DATE}'"
 FULL_NAME_SQL = ("SELECT driverId, name.forename || ' ' || name.surname AS name FROM drivers "
                  "WHERE file_date = (SELECT max(file_date) FROM drivers)")
+LIST_PARTITIONS_SQL = """
+SELECT DISTINCT 'race_year=' || coalesce(CAST(year AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition
+FROM (SELECT DISTINCT ON (raceId) raceId, year FROM races
+      ORDER BY raceId, file_date DESC, year DESC, round DESC, circuitId DESC, name DESC,
+               date DESC, time DESC, url DESC)
+"""
