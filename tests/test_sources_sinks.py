@@ -96,3 +96,14 @@ def test_dated_delivery_folders(spark, tmp_path):
     got = sorted((r["resultId"], r["file_date"], r["points"]) for r in both.collect())
     assert got == [(1, "2021-03-21", 25.0), (2, "2021-03-28", None), (3, "2021-03-28", 18.5)]
     assert both.columns == [f.split()[0] for f in schemas.RESULTS.split(", ")] + ["file_date"]
+
+
+def test_feed_folder_prunes_deliveries(spark, tmp_path):
+    rows = [(1, 10, 5, 1, "1:30.000", 90000, "2021-03-21"), (2, 11, 5, 1, "1:31.000", 91000, "2021-03-28")]
+    df = spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, "
+                                     "milliseconds INT, file_date STRING")
+    df.write.partitionBy("file_date").csv(str(tmp_path / "lap_times"))
+    got = files.read_feed_folder(spark, str(tmp_path), "lap_times").where(F.col("file_date") == "2021-03-28")
+    assert dict(got.dtypes)["file_date"] == "string"
+    assert [r["raceId"] for r in got.collect()] == [2]
+    assert "PartitionFilters: [isnotnull(file_date" in got._jdf.queryExecution().executedPlan().toString()
