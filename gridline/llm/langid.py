@@ -50,7 +50,7 @@ def has_letter(texts: Texts) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """One row of -1 and 1 for each language: every split in two for up to six, else random halves."""
     if languages <= 6:
-        splits = np.arange(1, max(1 << (languages - 1), 1))
+        splits = np.arange(1, 1 << max(languages - 1, 0))
         return np.where(splits[None, :] >> np.arange(languages)[:, None] & 1, 1, -1)
     rng = np.random.default_rng(languages)
     bits = 10 * int(np.ceil(np.log2(languages)))
@@ -120,7 +120,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         ones, zeros = (shares[codes[:, bit] == side].mean(0) for side in (1, -1))
         weights[bit, :BUCKETS] = np.log(ones / zeros)
         importance[bit] = ((ones - zeros) * np.log(ones / zeros)).sum()
-    return LanguageModel(languages, codes, weights, importance / max(importance.mean(), 1e-9) if languages else importance)
+    return LanguageModel(languages, codes, weights, importance * len(importance) / max(importance.sum(), 1e-9))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -136,7 +136,7 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     breaks = np.flatnonzero(texts.data == 0x0A)
     starts = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(texts.data)]
-    ends = np.append(starts[1:], len(texts.data))
+    ends = np.append(starts[1:], len(texts.data))[:len(starts)]
     ends = ends - (texts.data[ends - 1] == 0x0A)
     worded = np.searchsorted(texts.starts, starts) < np.searchsorted(texts.starts, ends)
     starts, ends = starts[worded], ends[worded]
