@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,22 +58,34 @@ def text_keys(texts: Texts) -> np.ndarray:
 
 
 def find_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id, a hash of the text, and the anchors of each text in order.
-
-    Neighbouring windows give their anchor once, but windows that repeat inside the text each give it.
-    """
+    """doc_id, a hash of the text, and its anchors: each once, or twice if windows of it repeat in the text."""
     def make(rows: pa.RecordBatch, texts: Texts) -> dict:
         at, hashes, anchors = anchored_windows(texts, window)
         owner = texts.text_of_word[at]
-        new, _ = repeated(hashes, owner)
-        new[:1] = True
-        new[1:] |= (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+        twice, _ = repeated(hashes, owner)
+        _, before = repeated(anchors, owner)
+        _, again = repeated(anchors[twice], owner[twice])
+        chosen = np.concatenate([np.flatnonzero(~before), np.flatnonzero(twice)[~again]])
+        chosen = chosen[np.argsort(owner[chosen], kind="stable")]
         return {"doc_id": rows.column("doc_id"), "text_key": text_keys(texts),
-                "anchors": lists(signed(anchors[new]), np.bincount(owner[new], minlength=len(texts)))}
+                "anchors": lists(signed(anchors[chosen]), np.bincount(owner[chosen], minlength=len(texts)))}
 
     return over_texts(docs.select("doc_id", "text"), make, "doc_id long, text_key long, anchors array<long>")
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and the compressed text, for a shuffle that moves about half the bytes."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(1).compress
+        for batch in batches:
+            for rows, texts in slices(batch):
+                data, cuts = memoryview(np.ascontiguousarray(texts.data)), texts.offsets.tolist()
+                packed = [squeeze(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
+
+
 def later_windows(texts_with_anchors: DataFrame, window: int) -> DataFrame:
     """doc_id and the first words of windows whose words occur earlier, in any number of rows.
 
@@ -80,8 +93,11 @@ def later_windows(texts_with_anchors: DataFrame, window: int) -> DataFrame:
     other tasks see one occurrence for each batch, not one for each document.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
+            opened = [unpack(text) for text in batch.column("packed").to_pylist()]
+            batch = batch.append_column("text", pa.array(opened, pa.binary()))
             for rows, texts in slices(batch):
                 at, hashes, anchors = anchored_windows(texts, window)
                 some = np.isin(signed(anchors), np.asarray(rows.column("anchors").flatten()))
@@ -148,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     each = marked.where("doc_id = first_id").select("doc_id", F.explode("anchors").alias("anchor"))
     repeated = each.groupBy("anchor").count().where("count > 1").select("anchor")
     survivors = each.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    later = later_windows(docs.select("doc_id", "text").join(survivors, "doc_id"), window)
+    later = later_windows(packed_texts(docs).join(survivors, "doc_id"), window)
     gone = (later.select("doc_id", "at", F.lit(False).alias("copy"))
             .unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("at"), "copy"))
             .groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("gone_at"), F.max("copy").alias("gone_whole")))
