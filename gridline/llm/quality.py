@@ -24,7 +24,7 @@ LEAST_TOP = 0.6
 EPOCHS = 12
 STEP = 0.4
 PENALTY = 1e-5
-# A feature takes part if the mean grade of its texts is so many standard errors below the mean of all.
+# A feature speaks against a text if the mean grade of its texts is so many standard errors below the mean of all.
 LEAST_SIGNAL = 4
 
 
@@ -68,16 +68,12 @@ def span_means(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def fit_grades(buckets: np.ndarray, begins: np.ndarray, grades: np.ndarray) -> GradeModel:
-    """Stochastic gradient descent, with steps adapted to each weight, over the features that tell grades apart.
+    """Stochastic gradient descent with steps adapted to each weight.
 
-    Only features that speak against a text take part, and their weights stay at 0 or below. So a
-    text has the top grade until something in it lowers that, and short and long texts are equal.
+    Weights stay at 0 or below. So a text has the top grade until something in it lowers that,
+    and short and long texts are equal.
     """
     levels = int(grades.max(initial=0))
-    texts = np.bincount(buckets, minlength=BUCKETS)
-    total = np.bincount(buckets, np.repeat(grades, np.diff(begins)), BUCKETS)
-    spread = grades.std() if len(grades) else 0
-    usual = (texts * grades.mean() - total if len(grades) else total) > LEAST_SIGNAL * spread * np.sqrt(texts)
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-3)
     counts = np.bincount(grades, minlength=levels + 1) + 1.0
     over = np.cumsum(counts[::-1])[::-1][1:] / counts.sum()
@@ -89,8 +85,7 @@ def fit_grades(buckets: np.ndarray, begins: np.ndarray, grades: np.ndarray) -> G
             lengths = begins[batch + 1] - begins[batch]
             owner = np.repeat(np.arange(len(batch)), lengths)
             own = buckets[np.repeat(begins[batch] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
-            owner, own = owner[usual[own]], own[usual[own]]
-            score = np.bincount(owner, weights[own], len(batch))
+                score = np.bincount(owner, weights[own], len(batch))
             above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -30, 30)))
             error = above - (grades[batch][:, None] > np.arange(levels))
             touched, where = np.unique(own, return_inverse=True)
@@ -101,6 +96,34 @@ def fit_grades(buckets: np.ndarray, begins: np.ndarray, grades: np.ndarray) -> G
     return GradeModel(weights.astype(np.float32), thresholds)
 
 
+def faults(rated: DataFrame) -> np.ndarray:
+    """Whether each feature bucket is one that speaks against a text.
+
+    Executors sum up, for each bucket, its texts and their grades; two more buckets hold the sums
+    over all texts of the grades and of their squares.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, BUCKETS + 2), np.int64)
+        for batch in batches:
+            for rows, texts in slices(batch):
+                buckets, begins = features(texts)
+                grades = np.asarray(rows.column("grade"), np.int64)
+                sums[0] += np.bincount(buckets, minlength=BUCKETS + 2)
+                sums[1] += np.bincount(buckets, np.repeat(grades, np.diff(begins)), BUCKETS + 2).astype(np.int64)
+                sums[:, BUCKETS:] += [[len(grades), len(grades)], [grades.sum(), (grades ** 2).sum()]]
+        some = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums[:, some])], ["bucket", "texts", "total"])
+
+    found = (rated.mapInArrow(count, "bucket long, texts long, total long").groupBy("bucket")
+             .agg(F.sum("texts").alias("texts"), F.sum("total").alias("total")).toArrow())
+    texts, total = np.zeros((2, BUCKETS + 2))
+    where = np.asarray(found["bucket"])
+    texts[where], total[where] = np.asarray(found["texts"]), np.asarray(found["total"])
+    mean, square = total[BUCKETS:] / np.maximum(texts[BUCKETS:], 1)
+    spread = np.sqrt(max(square - mean ** 2, 0))
+    return (texts * mean - total > LEAST_SIGNAL * spread * np.sqrt(texts))[:BUCKETS]
+
+
 def learn_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> GradeModel:
     """Fit on the texts rated in ``ratings`` (doc_id, grade from 0 up).
 
@@ -110,20 +133,23 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED
     chosen = (ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).where("grade IS NOT NULL")
               .groupBy("doc_id").agg(F.min("grade").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated))
+    rated = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    telling = np.flatnonzero(faults(rated))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
                 buckets, begins = features(texts)
-                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(buckets.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("grade"), lists],
+                some = np.isin(buckets, telling)
+                begins = np.append(0, np.cumsum(some))[begins]
+                own = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(buckets[some].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("grade"), own],
                                                  ["doc_id", "grade", "buckets"])
 
-    rated = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-             .mapInArrow(collect, "doc_id long, grade int, buckets array<int>").toArrow().sort_by("doc_id"))
-    lists = rated["buckets"].combine_chunks()
-    return fit_grades(np.asarray(lists.flatten(), np.int64), np.append(0, np.cumsum(lists.value_lengths())).astype(np.int64),
-                      np.asarray(rated["grade"], np.int64))
+    found = rated.mapInArrow(collect, "doc_id long, grade int, buckets array<int>").toArrow().sort_by("doc_id")
+    own = found["buckets"].combine_chunks()
+    begins = np.append(0, np.cumsum(np.asarray(own.value_lengths(), np.int64)))
+    return fit_grades(np.asarray(own.flatten(), np.int64), begins, np.asarray(found["grade"], np.int64))
 
 
 def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
