@@ -141,6 +141,12 @@ def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
     return explore.fastest_laps(ingest.fact_table(i["lap_times"], "lap_times", None, i.source, i.now))
 
 
+def fastest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Fastest pit stops of each race and its share of red-flag stops, from processed pit stops."""
+    i = Inputs(spark, root)
+    return explore.fastest_pit_stops(ingest.fact_table(i["pit_stops"], "pit_stops", None, i.source, i.now))
+
+
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stops and stationary time per driver and race, from processed pit stops."""
     i = Inputs(spark, root)

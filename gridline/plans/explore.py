@@ -153,9 +153,13 @@ def lap_time_millis(text):
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Stops, total stationary time and first and last stop lap per driver and race.
 
-    Reads processed pit stops; a grouped aggregate, combined map-side before the shuffle.
+    Reads processed pit stops. A stop delivered several times counts once: the rows of a race,
+    driver and stop number are first reduced to one. Both steps combine map-side.
     """
-    return pit_stops.groupBy("race_id", "driver_id").agg(
+    stops = (pit_stops.groupBy("race_id", "driver_id", "stop")
+             .agg(F.min(F.struct("lap", "milliseconds")).alias("s"))
+             .select("race_id", "driver_id", "s.lap", "s.milliseconds"))
+    return stops.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum("milliseconds").cast("long").alias("total_milliseconds"),
         F.min("lap").alias("first_stop_lap"), F.max("lap").alias("last_stop_lap"))
@@ -164,12 +168,13 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 def qualifying_gap(qualifying: DataFrame) -> DataFrame:
     """Each entry's best qualifying time, its gap to the race's pole time and its rank by time.
 
-    Reads processed qualifying. The best time is the fastest valid one of the three sessions;
+    Reads processed qualifying; an entry delivered several times counts once. The best time is the fastest valid one of the three sessions;
     entries without any valid time keep a null time and rank last. The window sees one row
     per entry of one race.
     """
     best = F.least(lap_time_millis("q1"), lap_time_millis("q2"), lap_time_millis("q3"))
-    rows = qualifying.select("race_id", "driver_id", "qualify_id", best.alias("best_milliseconds"))
+    rows = (qualifying.groupBy("race_id", "qualify_id")
+            .agg(F.min("driver_id").alias("driver_id"), F.min(best).alias("best_milliseconds")))
     w = Window.partitionBy("race_id")
     return rows.select(
         "race_id", "driver_id", "qualify_id", "best_milliseconds",
@@ -177,6 +182,22 @@ def qualifying_gap(qualifying: DataFrame) -> DataFrame:
         F.rank().over(w.orderBy(F.asc_nulls_last("best_milliseconds"))).alias("rank_by_time"))
 
 
+def fastest_pit_stops(pit_stops: DataFrame) -> DataFrame:
+    """The fastest stops of each race and the share of its stops made under a red flag.
+
+    Reads processed pit stops; equal rows are one stop. Ties give several rows, and a race
+    without any measured stop gives one row without a driver. A stop that lasted minutes
+    (``m:ss.SSS``) was under a red flag.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds").distinct()
+    races = stops.groupBy("race_id").agg(
+        F.min("milliseconds").alias("least"), F.count("*").alias("stops"),
+        F.avg(F.coalesce(F.col("duration").contains(":"), F.lit(False)).cast("int")).alias("red_flag_share"))
+    fastest = stops.select(F.col("race_id").alias("r"), "driver_id", "stop", "lap", "milliseconds")
+    return (races.join(fastest, F.col("race_id").eqNullSafe(F.col("r")) & (F.col("milliseconds") == F.col("least")), "left")
+            .select("race_id", "driver_id", "stop", "lap", "milliseconds", "stops", "red_flag_share"))
+
+
 def lap_position_changes(lap_times: DataFrame) -> DataFrame:
     """Places gained (positive) or lost per driver and race, from the running order.
 

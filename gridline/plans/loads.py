@@ -35,9 +35,40 @@ def refresh_dimension(spark: SparkSession, table: str, raw_df: DataFrame, feed:
     return spark.table(table)
 
 
-def _touched(current: DataFrame, rows: DataFrame, by: str) -> DataFrame:
-    keys = rows.select(F.col(by).alias("_p")).distinct()
-    return current.join(keys, current[by].eqNullSafe(keys["_p"]), "left_semi")
+def touched_partitions(stored: DataFrame, rows: DataFrame, by: str) -> DataFrame:
+    """Stored rows in the partitions that ``rows`` fall in; other partitions are not read.
+
+    The range of the values prunes the scan when it is planned, and the values themselves prune
+    it again when it runs.
+    """
+    low, high = rows.agg(F.min(by), F.max(by)).first()
+    within = stored.where(F.col(by).between(F.lit(low), F.lit(high)))
+    return within.join(rows.select(by).where(F.col(by).between(F.lit(low), F.lit(high))).distinct(), by, "left_semi")
+
+
+def merge_into_partitions(spark: SparkSession, table: str, rows: DataFrame, keys, by: str) -> bool:
+    """Merge rows into a stored table on keys that contain its partition column ``by``.
+
+    Reads and rewrites only the partitions of the rows. Rows without a partition value match
+    nothing, so they are appended and their partition is not read. Creates the table on first
+    use. False, with the table unchanged, when two rows match one stored row.
+    """
+    staged = fresh_dir(spark, "merge_stage")
+    if not spark.catalog.tableExists(table):
+        rows.write.parquet(staged)
+        sinks.overwrite_partitions(spark.read.parquet(staged), table, by)
+        return True
+    placed = rows.where(F.col(by).isNotNull())
+    current = touched_partitions(spark.table(table), placed, by).select(*rows.columns)
+    try:
+        merge.upsert_all(current, placed, keys).write.parquet(staged)
+    except Exception as error:
+        if merge.is_ambiguous_merge(error):
+            return False
+        raise
+    sinks.overwrite_partitions(spark.read.parquet(staged), table, by)
+    sinks.insert_select(table, rows.where(F.col(by).isNull()).select(*spark.table(table).columns))
+    return True
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, feed: str, data_source: str,
@@ -51,19 +82,7 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, feed: s
     rows = ingest.prepare(feed, delivery, data_source, now)
     if feed == "results":
         rows = ingest.dedup_results(rows)
-    staged = fresh_dir(spark, f"{feed}_stage")
-    if not spark.catalog.tableExists(table):
-        rows.select(*spec.columns).write.parquet(staged)
-    else:
-        current = _touched(spark.table(table), rows, spec.partition).select(*spec.columns)
-        try:
-            merge.upsert_all(current, rows.select(*spec.columns), spec.keys).write.parquet(staged)
-        except Exception as error:
-            if merge.is_ambiguous_merge(error):
-                return False
-            raise
-    sinks.overwrite_partitions(spark.read.parquet(staged), table, spec.partition)
-    return True
+    return merge_into_partitions(spark, table, rows.select(*spec.columns), spec.keys, spec.partition)
 
 
 def catch_up(spark: SparkSession, table: str, raw_df: DataFrame, feed: str, file_date: str | None,

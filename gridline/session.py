@@ -14,12 +14,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for staged and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` so intermediate data lands on storage every
-    executor can reach; falls back to the session warehouse when no checkpoint folder is set.
+    executor can reach. In local mode the session warehouse serves when no folder is set; on a
+    cluster that folder may be local to one machine, so a shared one must be named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -32,7 +32,24 @@ def test_pit_stop_summary(spark):
     rows = [(1, 10, "1", 12, 22000), (1, 10, "2", 30, None), (1, 11, "1", 5, 21000), (1, 11, "1", 5, 21000)]
     df = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, stop STRING, lap INT, milliseconds INT")
     got = {(r["race_id"], r["driver_id"]): tuple(r)[2:] for r in explore.pit_stop_summary(df).collect()}
-    assert got == {(1, 10): (2, 22000, 12, 30), (1, 11): (2, 42000, 5, 5)}
+    assert got == {(1, 10): (2, 22000, 12, 30), (1, 11): (1, 21000, 5, 5)}
+
+
+def test_fastest_pit_stops(spark):
+    rows = [(1, 10, "1", 12, "14:01", "22.000", 22000), (1, 10, "1", 12, "14:01", "22.000", 22000),
+            (1, 11, "1", 13, "14:02", "22.000", 22000), (1, 11, "2", 40, "15:00", "12:30.100", 750100),
+            (2, 10, "1", 5, "14:09", None, None)]
+    df = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, stop STRING, lap INT, time STRING, "
+                                     "duration STRING, milliseconds INT")
+    got = sorted((tuple(r) for r in explore.fastest_pit_stops(df).collect()), key=str)
+    assert got == [(1, 10, "1", 12, 22000, 3, 1 / 3), (1, 11, "1", 13, 22000, 3, 1 / 3), (2, None, None, None, None, 1, 0.0)]
+
+
+def test_repeated_qualifying_entry_counts_once(spark):
+    rows = [(1, 1, 10, "1:30.000", None, None)] * 2 + [(2, 1, 11, "1:31.000", None, None)]
+    df = spark.createDataFrame(rows, "qualify_id BIGINT, race_id BIGINT, driver_id BIGINT, q1 STRING, q2 STRING, q3 STRING")
+    assert {r["qualify_id"]: r["rank_by_time"] for r in explore.qualifying_gap(df).collect()} == {1: 1, 2: 2}
+    assert explore.qualifying_gap(df).count() == 2
 
 
 def test_qualifying_gap(spark):
