@@ -20,7 +20,7 @@ from gridline.operators import merge
 from gridline.plans import ingest
 from gridline.session import fresh_dir
 from gridline.sources import raw
-from gridline.tables import sinks
+from gridline.tables import runs, sinks
 
 
 def refresh_dimension(spark: SparkSession, table: str, raw_df: DataFrame, feed: str, file_date: str,
@@ -96,6 +96,20 @@ def catch_up(spark: SparkSession, table: str, raw_df: DataFrame, feed: str, file
     return spark.table(table)
 
 
+def load_run(spark: SparkSession, before: list[runs.Run], deliveries: DataFrame, feed: str, run: runs.Run,
+             data_source: str, now) -> DataFrame:
+    """Merge deliveries in date order into a fact table kept run by run; returns the row versions.
+
+    Reads and writes only the partition values that the deliveries touch.
+    """
+    spec = ingest.FEEDS[feed]
+    touched = ingest.prepare(feed, deliveries, data_source, now).select(spec.partition)
+    stored = runs.read_groups(spark, before, feed, spec.partition, touched)
+    history = merge.materialize(ingest.continue_fact_history(stored, deliveries, feed, data_source, now))
+    runs.write_groups(merge.expand(merge.state_at(history)).select(*spec.columns), run, feed, spec.partition)
+    return history
+
+
 def load_fact_through(spark: SparkSession, table: str, raw_df: DataFrame, feed: str, file_date: str,
                       data_source: str, now) -> DataFrame:
     """The fact table after every delivery up to ``file_date``: earlier deliveries in one

@@ -23,6 +23,8 @@ from gridline.functions.columns import move_column_last
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Folder name Spark gives the partition of a null value.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Tasks that write the rows without a partition value.
+NULL_TASKS = 64
 
 
 @contextmanager
@@ -45,8 +47,12 @@ def write_table_overwrite(df: DataFrame, table: str) -> None:
 
 
 def clustered(df: DataFrame, by: str) -> DataFrame:
-    """Rows of one partition value brought to one task, so each folder gets one file."""
-    return df.repartition(F.col(by))
+    """Rows of one partition value brought to one task, so each folder gets one file.
+
+    Rows without a value have no such bound, so they are spread over several tasks.
+    """
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != by]), F.lit(NULL_TASKS))
+    return df.repartition(F.col(by), F.when(F.col(by).isNull(), spread))
 
 
 def write_table_partitioned(df: DataFrame, table: str, by: str) -> None:
