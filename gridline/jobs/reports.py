@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridline.jobs.common import Inputs
 from gridline.operators import merge
-from gridline.plans import dominance, explore, ingest, presentation
+from gridline.plans import dominance, explore, ingest, loads, presentation, race_reports
+from gridline.tables import sinks
 
 
 def _rr(i: Inputs) -> DataFrame:
@@ -91,6 +92,14 @@ def top_team_trend(spark: SparkSession, root: str) -> DataFrame:
     return dominance.top_team_trend(_calc_weighted(Inputs(spark, root)), 10)
 
 
+def dominance_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every dominance list, read from the saved table of scored finishes."""
+    i = Inputs(spark, root)
+    table = f"{loads.new_database(spark, 'scores')}.calculated_race_results"
+    sinks.write_table_overwrite(presentation.calculated_race_results(i.landing, None, i.source, i.now), table)
+    return dominance.dominance_reports(spark.table(table))
+
+
 def filter_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Scored finishes of the two eras, each row once."""
     i = Inputs(spark, root)
@@ -116,7 +125,7 @@ def aggregate_basics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_filtered_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Totals of the season's champion (rank 1 on points then wins, first name on a tie)."""
+    """Totals of the driver with the most points in the season (first name on a tie)."""
     i = Inputs(spark, root)
     rr = _rr(i)
     season = rr.where(F.col("race_year") == AGGREGATE_SEASON)
@@ -163,3 +172,25 @@ def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
     """Places gained or lost per driver and race, from processed lap times."""
     i = Inputs(spark, root)
     return explore.lap_position_changes(ingest.fact_table(i["lap_times"], "lap_times", None, i.source, i.now))
+
+
+def _loaded(i: Inputs, feed: str) -> DataFrame:
+    return ingest.fact_table(i[feed], feed, None, i.source, i.now)
+
+
+def championship_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Points, wins, rank and gap to the leader of every driver after every round."""
+    i = Inputs(spark, root)
+    return race_reports.championship_progress(_rr(i), ingest.races_table(i["races"], None, i.now))
+
+
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Length, median lap time and fade of every stint, from processed lap times and pit stops."""
+    i = Inputs(spark, root)
+    return race_reports.stint_pace(_loaded(i, "lap_times"), _loaded(i, "pit_stops"))
+
+
+def reconcile_race_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers and races on which processed results, lap times and pit stops disagree."""
+    i = Inputs(spark, root)
+    return race_reports.reconcile_race_feeds(*(_loaded(i, feed) for feed in ("results", "lap_times", "pit_stops")))

@@ -100,3 +100,20 @@ def top_driver_trend(df, n=10, min_races=MIN_DRIVER_RACES):
 
 def top_team_trend(df, n=10, min_races=MIN_TEAM_RACES):
     return trend(df, "team_name", min_races, n)
+
+
+def dominance_reports(df: DataFrame, min_driver_races: int = MIN_DRIVER_RACES,
+                      min_team_races: int = MIN_TEAM_RACES) -> DataFrame:
+    """All dominance lists at once: drivers and teams, over all seasons and in each era, with ranks.
+
+    Each finish is counted in every list that it belongs to, in one pass over the table.
+    """
+    periods = F.array(F.lit("all"), *[F.when(F.col("race_year").between(a, b), f"{a}-{b}") for a, b in ERAS])
+    names = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("name"))
+                      for kind, column in (("driver", "driver_name"), ("team", "team_name"))])
+    finishes = (df.withColumn("period", F.explode(F.array_compact(periods)))
+                .withColumn("entity", F.explode(names)).withColumns({"kind": F.col("entity.kind"), "name": F.col("entity.name")}))
+    least = F.when(F.col("kind") == "driver", min_driver_races).otherwise(min_team_races)
+    best = Window.partitionBy("kind", "period").orderBy(F.desc("avg_points"))
+    return (measures(finishes, ["kind", "period", "name"]).where(F.col("total_races") >= least)
+            .withColumn("rank", F.rank().over(best)))
