@@ -51,7 +51,7 @@ def clustered(df: DataFrame, by: str) -> DataFrame:
 
     Rows without a value have no such bound, so they are spread over several tasks.
     """
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != by]), F.lit(NULL_TASKS))
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TASKS))
     return df.repartition(F.col(by), F.when(F.col(by).isNull(), spread))
 
 
