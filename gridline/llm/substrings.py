@@ -86,6 +86,16 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     return docs.where("text IS NOT NULL").select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
 
 
+def in_order(ids: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Windows by hash, then by place in the corpus; of a window that repeated rows bring again, one."""
+    order = np.lexsort((at, ids, hashes))
+    new = np.ones(len(order), bool)
+    for column in (ids, at, hashes):
+        new[1:] &= column[order][1:] == column[order][:-1]
+    new[1:] = ~new[1:]
+    return order[new]
+
+
 def later_windows(texts_with_anchors: DataFrame, window: int) -> DataFrame:
     """doc_id and the first words of windows whose words occur earlier, in any number of rows.
 
@@ -105,9 +115,10 @@ def later_windows(texts_with_anchors: DataFrame, window: int) -> DataFrame:
                 ids = np.asarray(rows.column("doc_id"))[owner]
                 found.append((ids, at[some] - texts.words_from[owner], signed(hashes[some]), signed(anchors[some])))
             ids, at, hashes, anchors = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((at, ids, hashes))
+            order = in_order(ids, at, hashes)
+            ids, at, hashes, anchors = (x[order] for x in (ids, at, hashes, anchors))
             later = np.zeros(len(order), bool)
-            later[order[1:]] = hashes[order][1:] == hashes[order][:-1]
+            later[1:] = hashes[1:] == hashes[:-1]
             yield run_rows(ids, at, hashes, anchors, later)
 
     def run_rows(ids, at, hashes, anchors, later) -> pa.RecordBatch:
@@ -135,7 +146,7 @@ def later_windows(texts_with_anchors: DataFrame, window: int) -> DataFrame:
             parts.append((each[~done], where[~done], np.asarray(hashes.flatten())))
         if parts:
             ids, at, hashes = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((at, ids, hashes))
+            order = in_order(ids, at, hashes)
             later = order[1:][hashes[order][1:] == hashes[order][:-1]]
             yield grouped(ids[later], at[later])
 
