@@ -4,6 +4,7 @@
 * :func:`merge_delivery` is the daily fact load: it reads only the partitions the delivery
   touches, merges, stages the next rows, then overwrites just those partitions. Every merge
   key contains the partition column, so untouched partitions cannot change.
+* :func:`update_stored` and :func:`delete_stored` rewrite only the partitions with a matching row.
 * :func:`catch_up` writes a fact table as it stands after every delivery up to a date, in
   one pass (see :func:`gridline.plans.ingest.fact_history`).
 
@@ -13,7 +14,9 @@ as it was. Writes assume a single writer per table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.operators import merge
@@ -71,6 +74,34 @@ def merge_into_partitions(spark: SparkSession, table: str, rows: DataFrame, keys
     return True
 
 
+def rewrite_matching(spark: SparkSession, table: str, condition: Column | str, change: Callable, by: str) -> None:
+    """Apply ``change`` to the partitions that hold a row matching ``condition``; others keep their files."""
+    stored = spark.table(table)
+    values = stored.where(condition).select(by).distinct()
+    rows = touched_partitions(stored, values, by).select(*stored.columns)
+    if not values.where(F.col(by).isNull()).isEmpty():
+        rows = rows.union(stored.where(F.col(by).isNull()))
+    staged = fresh_dir(spark, "rewrite_stage")
+    change(rows).write.parquet(staged)
+    sinks.overwrite_partitions(spark.read.parquet(staged), table, by)
+
+
+def update_stored(spark: SparkSession, table: str, condition: Column | str, assignments: dict, by: str) -> None:
+    """Rewrite columns of the matching rows of a stored table that is partitioned by ``by``."""
+    if by in assignments:
+        raise ValueError(f"an update cannot move rows to another partition: {by}")
+    rewrite_matching(spark, table, condition, lambda rows: merge.update_where(rows, condition, assignments), by)
+
+
+def delete_stored(spark: SparkSession, table: str, condition: Column | str, by: str) -> None:
+    """Delete the matching rows of a stored table that is partitioned by ``by``; drop emptied partitions."""
+    rewrite_matching(spark, table, condition, lambda rows: merge.delete_where(rows, condition), by)
+    # An overwrite skips a partition without rows left, so matching rows remain only in those.
+    emptied = fresh_dir(spark, "emptied_partitions")
+    spark.table(table).where(condition).select(by).distinct().write.parquet(emptied)
+    sinks.drop_partitions(spark, table, by, spark.read.parquet(emptied))
+
+
 def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, feed: str, data_source: str,
                    now) -> bool:
     """Merge one raw delivery into a stored fact table, rewriting only touched partitions.

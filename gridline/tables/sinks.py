@@ -14,6 +14,7 @@ record it once complete.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tasks that write the rows without a partition value.
 NULL_TASKS = 64
+# Partitions dropped by one statement.
+DROPPED_AT_ONCE = 1000
 
 
 @contextmanager
@@ -94,10 +97,19 @@ def drop_empty_partitions(spark: SparkSession, table: str, by: str, keep: DataFr
     listed = list_partitions(spark, table)
     vals = listed.select(F.regexp_extract("partition", f"^{by}=(.*)$", 1).alias("v"))
     present = keep.select(F.coalesce(F.col(by).cast("string"), F.lit(DEFAULT_PARTITION)).alias("v")).distinct()
-    gone = [r["v"] for r in vals.join(present, ["v"], "left_anti").collect()]
-    for v in gone:
-        spec = f"{by} = NULL" if v == DEFAULT_PARTITION else f"{by} = '{v}'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    gone = vals.join(present, ["v"], "left_anti")
+    drop_partitions(spark, table, by, gone.select(F.when(F.col("v") != DEFAULT_PARTITION, F.col("v")).alias(by)))
+
+
+def drop_partitions(spark: SparkSession, table: str, by: str, values: DataFrame) -> None:
+    """Drop the partitions named by the column ``by`` of ``values``, many with each statement.
+
+    ``values`` must not read the files that are dropped. It reaches the driver part by part.
+    """
+    rows = values.select(F.col(by).cast("string")).toLocalIterator()
+    while some := list(islice(rows, DROPPED_AT_ONCE)):
+        specs = (f"PARTITION ({by} = NULL)" if v is None else f"PARTITION ({by} = '{v}')" for v, in some)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
 
 def insert_select(table: str, df: DataFrame) -> None:
