@@ -1,7 +1,8 @@
 """Jobs over a corpus folder: each applies one operator to a whole table and returns its full result.
 
 Every job takes ``(spark, corpus_root)``. The folder holds ``documents`` (doc_id, text, lang),
-``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet tables.
+``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``benchmark``
+(item_id, text) as Parquet tables.
 Vocabularies are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridline.llm import bpe, langid, mixing, near_dups, neighbours, packing, quality, rules, sharding, substrings
+from gridline.llm import (bpe, byte_repeats, langid, lexical, mixing, near_dups, neighbours, packing, quality, rules,
+                          sharding, substrings)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -84,3 +86,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document as pieces placed in training sequences of 1024 tokens."""
     return packing.pack_documents(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document, how many lie in strings that occur more than once, and a digest of the rest."""
+    left = byte_repeats.remove_repeated_bytes(read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked test passages."""
+    return lexical.search_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
