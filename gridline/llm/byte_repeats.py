@@ -106,10 +106,10 @@ def cuttings(texts_with_anchors: DataFrame, window: int) -> DataFrame:
                 for i in range(0, len(at), CUTTINGS_AT_ONCE):
                     pieces.append(cut(rows, texts, at[i:i + CUTTINGS_AT_ONCE], anchors[i:i + CUTTINGS_AT_ONCE]))
                     if sum(p.num_rows for p in pieces) > CUTTINGS_AT_ONCE:
-                        yield from settled(pa.Table.from_batches(pieces))
+                        yield from settled(pa.Table.from_batches(pieces), window)
                         pieces = []
             if pieces:
-                yield from settled(pa.Table.from_batches(pieces))
+                yield from settled(pa.Table.from_batches(pieces), window)
 
     def cut(rows: pa.RecordBatch, texts: Texts, at: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
         owner = owners(texts, at)
@@ -121,23 +121,24 @@ def cuttings(texts_with_anchors: DataFrame, window: int) -> DataFrame:
             pa.array(anchors), ids, pa.array((at - texts.offsets[owner]).astype(np.int32)),
             pa.array((at - begin).astype(np.int32)), text], ["anchor", "doc_id", "at", "before", "cutting"])
 
-    def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
-        text = table["cutting"].combine_chunks()
-        before = np.asarray(table["before"])
-        codes = np.asarray(text.dictionary_encode().indices) * (window + 1) + before
-        _, first, which, times = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-        sent = table.take(pa.array(first))
-        sent = sent.set_column(1, "doc_id", pc.if_else(pa.array(times > 1), None, sent["doc_id"]))
-        yield from sent.to_batches()
-        again = (times > 1)[which] & np.asarray(table["doc_id"].is_valid())
-        ids, at = np.asarray(table["doc_id"].filter(pa.array(again))), np.asarray(table["at"])[again]
-        begin = at - before[again]
-        yield spans(ids, begin, begin + np.asarray(pc.binary_length(text))[again])
-
     return texts_with_anchors.mapInArrow(run, PLACE)
 
 
+def settled(table: pa.Table, window: int) -> list[pa.RecordBatch]:
+    """Each distinct cutting once, then what is known to repeat because it was there before."""
+    text = pa.concat_arrays(table["cutting"].chunks)
+    before = np.asarray(table["before"])
+    codes = np.asarray(text.dictionary_encode().indices).astype(np.int64) * (window + 1) + before
+    _, first, times = np.unique(codes, return_index=True, return_counts=True)
+    times, first = times[np.argsort(first)], np.sort(first)
+    sent = table.take(pa.array(first))
+    sent = sent.set_column(1, "doc_id", pc.if_else(pa.array(times > 1), None, sent["doc_id"]))
+    again = np.isin(codes, codes[first[times > 1]]) & np.asarray(table["doc_id"].is_valid())
+    ids, at = np.asarray(table["doc_id"].filter(pa.array(again))), np.asarray(table["at"])[again]
+    begin = at - before[again]
+    return [*sent.combine_chunks().to_batches(), spans(ids, begin, begin + np.asarray(pc.binary_length(text))[again])]
+
+
 def spans(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     """Results of some documents, overlapping ones joined."""
     order = np.lexsort((begin, ids))
@@ -277,16 +278,19 @@ def compared(places: DataFrame, window: int) -> DataFrame:
                 anchors = np.asarray(table["anchor"])
                 whole = int(np.searchsorted(anchors, anchors[-1]))
                 if whole:
-                    yield solve(table.slice(0, whole))
+                    yield from solve(table.slice(0, whole))
                 waiting = table.slice(whole).to_batches()
         if waiting:
-            yield solve(pa.Table.from_batches(waiting))
+            yield from solve(pa.Table.from_batches(waiting))
 
-    def solve(table: pa.Table) -> pa.RecordBatch:
+    def solve(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        *distinct, known = settled(table, window)
+        yield result(known)
+        table = pa.Table.from_batches(distinct)
         groups = np.unique(np.asarray(table["anchor"]), return_inverse=True)[1]
         table = table.filter(pa.array(np.bincount(groups)[groups] > 1))
         if not table.num_rows:
-            return result(spans(*np.zeros((3, 0), np.int64)))
+            return
         text = pa.concat_arrays(table["cutting"].chunks).cast(pa.large_binary())
         offsets = np.frombuffer(text.buffers()[1], np.int64)[:len(text) + 1]
         data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
@@ -295,7 +299,7 @@ def compared(places: DataFrame, window: int) -> DataFrame:
         ids = table["doc_id"].take(pa.array(which))
         known = np.asarray(ids.is_valid())
         at = np.asarray(table["at"])[which[known]]
-        return result(spans(np.asarray(ids.drop_null()), at + begin[known], at + end[known]))
+        yield result(spans(np.asarray(ids.drop_null()), at + begin[known], at + end[known]))
 
     def result(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "at", "before")], ["doc_id", "start", "stop"])
