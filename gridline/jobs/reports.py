@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridline.jobs.common import Inputs
 from gridline.operators import merge
-from gridline.plans import dominance, explore, ingest, loads, presentation, race_reports
+from gridline.plans import dominance, explore, forecast, ingest, loads, presentation, race_reports, ratings
 from gridline.tables import sinks
 
 
@@ -194,3 +194,22 @@ def reconcile_race_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Drivers and races on which processed results, lap times and pit stops disagree."""
     i = Inputs(spark, root)
     return race_reports.reconcile_race_feeds(*(_loaded(i, feed) for feed in ("results", "lap_times", "pit_stops")))
+
+
+def driver_car_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's expected score in an average car, beside the plain mean over their top-ten finishes."""
+    i = Inputs(spark, root)
+    names = ingest.dimension_table(i["drivers"], "drivers", i.last_date, i.source, i.now)
+    names = names.groupBy("driver_id").agg(F.min("name").alias("driver_name"))
+    return ratings.car_adjusted_ratings(_calc_weighted(i)).join(names, "driver_id", "left").select(
+        "driver_id", "driver_name", "finishes", "avg_points", "rating")
+
+
+# First season that the podium forecast covers.
+FORECAST_SEASON = 2021
+
+
+def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a podium for every starter of the later seasons, learned from earlier ones."""
+    i = Inputs(spark, root)
+    return forecast.podium_forecast(_loaded(i, "results"), ingest.races_table(i["races"], None, i.now), FORECAST_SEASON)

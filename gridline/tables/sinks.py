@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridline.functions.columns import move_column_last
+from gridline.session import fresh_dir
 
 PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Folder name Spark gives the partition of a null value.
@@ -44,6 +45,13 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to a new shared folder and continue from the files."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table_overwrite(df: DataFrame, table: str) -> None:
     """Full refresh of a managed table."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
