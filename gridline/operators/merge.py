@@ -214,24 +214,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rejected_batches(rows: DataFrame, keys: Sequence[str], batch: str) -> list:
+def rejected_batches(rows: DataFrame, keys: Sequence[str], batch: str, weight: str | None = None) -> list:
     """Batches a sequential keyed merge would reject as ambiguous.
 
     A batch fails when two or more of its rows carry a key that an earlier accepted batch
-    already stored. ``rows`` must already be collapsed (``_w`` copies). Whether a batch fails
-    depends only on earlier batches, so iterating from "none fail" reaches the sequential
-    answer; in practice one pass decides it. Only keys that ever arrive twice in one batch
-    are examined, and the result is one value per rejected batch.
+    already stored. Only ``keys``, ``batch`` and ``weight`` are read, so a scan behind ``rows``
+    leaves all other columns out. Whether a batch fails depends only on earlier batches, so
+    iterating from "none fail" reaches the sequential answer; in practice no key qualifies or
+    one pass decides it. The result is one value per rejected batch.
     """
     keys = list(keys)
-    per_batch = (rows.where(~any_null(keys)).groupBy(*keys, batch).agg(F.sum(W).alias("_n")))
-    wk = Window.partitionBy(*keys)
-    # Keys that arrive twice in some batch, with every batch that carried them.
-    cand = (per_batch.withColumn("_mx", F.max("_n").over(wk)).where(F.col("_mx") >= 2)
-            .drop("_mx").persist())
-    if cand.limit(1).count() == 0:
-        cand.unpersist()
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    per_batch = rows.where(~any_null(keys)).groupBy(*keys, batch).agg(n.alias("_n"))
+    repeats = F.max(F.when(F.col("_n") >= 2, F.col(batch)))
+    suspects = (per_batch.groupBy(*keys).agg(F.min(batch).alias("_first"), repeats.alias("_again"))
+                .where(F.col("_again") > F.col("_first")).select(*keys))
+    if suspects.isEmpty():
         return []
+    cand = per_batch.join(suspects, keys, "left_semi").persist()
+    wk = Window.partitionBy(*keys)
     try:
         failed: list = []
         while True:
@@ -263,9 +264,8 @@ def with_base(batches: DataFrame, base: DataFrame | None, batch: str, weight: st
 
 
 def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_date",
-                   weight: str | None = None, skip_rejected: bool = True,
-                   base: DataFrame | None = None, reuse: bool = True,
-                   unique_rows: bool = False) -> DataFrame:
+                   weight: str | None = None, base: DataFrame | None = None,
+                   unique_rows: bool = False, rejected: Sequence | None = None) -> DataFrame:
     """History of a table built by merging every batch in ascending ``batch`` order.
 
     Equivalent to starting from an empty table and applying :func:`upsert_all` once per batch,
@@ -275,24 +275,23 @@ def replay_upserts(batches: DataFrame, keys: Sequence[str], batch: str = "file_d
     as it stood after any batch.
 
     ``unique_rows`` states that no two input rows are identical (nor carry a weight), so
-    the folding of copies can be skipped. ``reuse`` writes the collapsed rows to the checkpoint folder once, for inputs that are
-    costly to recompute (derived tables); a replay straight from a landing scan can skip it
-    and read the source twice instead.
+    the folding of copies can be skipped. ``rejected`` names the rejected batches where they are
+    known; else they are found from keys alone, before the one pass over whole rows. Nothing is
+    written.
 
     Semantics per key: the first batch carrying the key inserts all of its rows (c copies); each
     later accepted batch carries exactly one row for the key, which replaces every stored copy,
     so the table then holds c copies of it. Rows with a null key are only ever inserted.
     """
     keys = list(keys)
-    if unique_rows and base is None and weight is None:
-        rows = batches.withColumn(W, F.lit(1).cast("long"))
-    else:
-        rows = collapse(with_base(batches, base, batch, weight), weight)
-    if skip_rejected and reuse:
-        rows = materialize(rows)
-    failed = rejected_batches(rows, keys, batch) if skip_rejected else []
+    rows = with_base(batches, base, batch, weight)
+    failed = rejected_batches(rows, keys, batch, weight) if rejected is None else list(rejected)
     if failed:
         rows = rows.where(~F.col(batch).isin(failed))
+    if unique_rows and base is None and weight is None:
+        rows = rows.withColumn(W, F.lit(1).cast("long"))
+    else:
+        rows = collapse(rows, weight)
     nk = any_null(keys)
     b = F.col(batch)
     # One ordering for every window function, so each partition is sorted once.
@@ -325,7 +324,7 @@ def state_at(history: DataFrame, at=None) -> DataFrame:
 def replay_column_upserts(batches: DataFrame, keys: Sequence[str], update: Sequence[str],
                           now, batch: str = "file_date", weight: str | None = None,
                           created: str = "created_date", updated: str = "updated_date",
-                          base: DataFrame | None = None) -> DataFrame:
+                          base: DataFrame | None = None, rejected: Sequence | None = None) -> DataFrame:
     """Final table of merging every batch in order with :func:`upsert_columns` semantics.
 
     Per key, the rows of the first batch carrying it are the stored rows; they keep their own
@@ -338,10 +337,11 @@ def replay_column_upserts(batches: DataFrame, keys: Sequence[str], update: Seque
         # Stored rows keep their stamps; new batches bring none yet.
         batches = batches.withColumns({created: F.lit(None).cast("timestamp"),
                                        updated: F.lit(None).cast("timestamp")})
-    rows = materialize(collapse(with_base(batches, base, batch, weight), weight))
-    failed = rejected_batches(rows, keys, batch)
+    rows = with_base(batches, base, batch, weight)
+    failed = rejected_batches(rows, keys, batch, weight) if rejected is None else list(rejected)
     if failed:
         rows = rows.where(~F.col(batch).isin(failed))
+    rows = collapse(rows, weight)
     cols = [c for c in batches.columns if c not in (weight, batch, created, updated)]
     nk = any_null(keys)
     b = F.col(batch)

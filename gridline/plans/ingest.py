@@ -150,20 +150,35 @@ def fact_batches(raw_df: DataFrame, feed: str, file_date: str | None, data_sourc
     return rows
 
 
-def fact_history(raw_df: DataFrame, feed: str, file_date: str | None, data_source: str, now) -> DataFrame:
+def rejected_deliveries(raw_df: DataFrame, feed: str, file_date: str | None = None) -> list:
+    """Delivery dates up to ``file_date`` whose load a fact table refuses, found from the key columns."""
+    spec = FEEDS[feed]
+    names = {new: old for old, new in spec.renames.items()}
+    rows = raw.until(raw_df, file_date)
+    if feed == "results":
+        rows = rows.groupBy(raw.DATE, "raceId", "driverId").agg(F.min("resultId").alias("resultId"))
+    rows = rows.select(*[F.col(names.get(k, k)).alias(k) for k in spec.keys], raw.DATE)
+    return merge.rejected_batches(rows, spec.keys, raw.DATE)
+
+
+def fact_history(raw_df: DataFrame, feed: str, file_date: str | None, data_source: str, now,
+                 rejected: list | None = None) -> DataFrame:
     """Row versions of a fact table loaded delivery by delivery up to ``file_date``.
 
+    ``rejected`` names the refused deliveries where ``raw_df`` holds only part of each delivery.
     See :func:`gridline.operators.merge.replay_upserts` for the columns and semantics.
     """
     spec = FEEDS[feed]
     # Results are already one row per race, driver and delivery, so no row repeats.
     return merge.replay_upserts(fact_batches(raw_df, feed, file_date, data_source, now),
-                                spec.keys, batch="file_date", unique_rows=feed == "results")
+                                spec.keys, batch="file_date", unique_rows=feed == "results",
+                                rejected=rejected_deliveries(raw_df, feed, file_date) if rejected is None else rejected)
 
 
-def fact_table(raw_df: DataFrame, feed: str, file_date: str | None, data_source: str, now) -> DataFrame:
+def fact_table(raw_df: DataFrame, feed: str, file_date: str | None, data_source: str, now,
+               rejected: list | None = None) -> DataFrame:
     """Processed fact table after loading every delivery up to ``file_date`` in order."""
-    hist = fact_history(raw_df, feed, file_date, data_source, now)
+    hist = fact_history(raw_df, feed, file_date, data_source, now, rejected)
     return merge.expand(merge.state_at(hist)).select(*FEEDS[feed].columns)
 
 

@@ -159,13 +159,15 @@ CONSTRUCTOR_STANDINGS_COLUMNS = ("race_year", "team", "total_points", "wins", "r
 
 def driver_standings(landing: dict, file_date: str | None, data_source: str, now) -> DataFrame:
     """Driver standings after every batch up to ``file_date``, each touched season recomputed."""
-    hist = driver_standings_history(race_results_history(landing, file_date, data_source, now))
+    rows = merge.materialize(race_results_history(landing, file_date, data_source, now))
+    hist = driver_standings_history(rows)
     return merge.expand(merge.state_at(hist)).select(*DRIVER_STANDINGS_COLUMNS)
 
 
 def constructor_standings(landing: dict, file_date: str | None, data_source: str, now) -> DataFrame:
     """Team standings after every batch up to ``file_date``, each touched season recomputed."""
-    hist = constructor_standings_history(race_results_history(landing, file_date, data_source, now))
+    rows = merge.materialize(race_results_history(landing, file_date, data_source, now))
+    hist = constructor_standings_history(rows)
     return merge.expand(merge.state_at(hist)).select(*CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
