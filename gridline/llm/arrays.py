@@ -25,7 +25,10 @@ LOWER[0x41:0x5B] += 32
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+PRIME = (1 << 31) - 1
+PRIME_BASES = (1_230_917_863, 715_225_741)
 _powers: dict[int, np.ndarray] = {}
+_prime_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -50,12 +53,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def prime_powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo the prime 2**31 - 1."""
+    have = _prime_powers.get(base)
+    if have is None or len(have) < n:
+        have = np.ones(1, np.uint64)
+        while len(have) < max(n, SLICE_BYTES + 1):
+            have = np.append(have, have * np.uint64(pow(base, len(have), PRIME)) % np.uint64(PRIME))
+        _prime_powers[base] = have
+    return have[:n]
+
+
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each span; equal spans have equal hashes."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
-    h = (sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts]
-    return mix(h + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    """A 64-bit hash of values[start:end] for each span; equal spans have equal hashes.
+
+    Joins two polynomials modulo a prime. Modulo a power of two, different spans of a regular
+    pattern would share their hash whatever the base is.
+    """
+    prime, bits = np.uint64(PRIME), np.uint64(31)
+    h = (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for i, base in enumerate(PRIME_BASES):
+        terms = (values >> (bits * np.uint64(i)) & prime) * prime_powers(base, len(values))
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((terms & prime) + (terms >> bits), out=sums[1:])
+        back = prime_powers(pow(base, -1, PRIME), len(values) + 1)[starts]
+        h = mix(h + (sums[ends] - sums[starts]) % prime * back % prime)
+    return h
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

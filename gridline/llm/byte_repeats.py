@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridline.llm.arrays import BASE, BYTE_VALUES, INVERSE, Texts, binaries, hash_spans, over_texts, powers, ragged, repeated, slices, sum_spans
+from gridline.llm.arrays import BASE, BYTE_VALUES, INVERSE, Texts, binaries, mix, over_texts, powers, ragged, repeated, slices, sum_spans
 from gridline.llm.substrings import lists, packed_texts, signed
 from gridline.llm.tables import stored
 
@@ -54,7 +54,9 @@ def anchors_of(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray]:
     if n < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(n - size + 1)
-    hashes = hash_spans(BYTE_VALUES[texts.data], at, at + size) | np.uint64(1)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[texts.data] * powers(BASE, n)))
+    # Different strings may share a hash here: that only makes more texts meet.
+    hashes = mix((sums[size:] - sums[:-size]) * powers(INVERSE, len(at))) | np.uint64(1)
     least = sliding(np.minimum, hashes, span)
     ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
     least[at[:len(least)] + window > ends[:len(least)]] = 0

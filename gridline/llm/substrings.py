@@ -168,6 +168,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeats one is treated like the other.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    gone_at, gone_whole = (name + "_" * max(map(len, names)) for name in ("gone_at", "gone_whole"))
     anchors = stored(find_anchors(docs, window), "anchors")
     first = anchors.where("size(anchors) > 0").groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     marked = anchors.join(first, "text_key")
@@ -179,20 +180,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     gone = (later.select("doc_id", "at", F.lit(False).alias("copy"))
             .unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("at"), "copy"))
             .groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("gone_at"), F.max("copy").alias("gone_whole")))
-    gone = stored(gone, "repeated-windows")
+    gone = stored(gone.withColumnsRenamed({"gone_at": gone_at, "gone_whole": gone_whole}), "repeated-windows")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(names).schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
                 n = texts.word_counts
-                at = rows.column("gone_at").fill_null([])
+                at = rows.column(gone_at).fill_null([])
                 owner = np.repeat(np.arange(len(texts)), np.asarray(at.value_lengths()))
                 start = np.asarray(at.flatten()) + texts.words_from[owner]
                 fits = start + window <= texts.words_from[owner + 1]
                 edge = np.bincount(start[fits], minlength=n.sum() + 1) - np.bincount(start[fits] + window, minlength=n.sum() + 1)
                 gone = np.cumsum(edge)[:-1] > 0
-                gone |= np.asarray(rows.column("gone_whole").fill_null(False))[texts.text_of_word]
+                gone |= np.asarray(rows.column(gone_whole).fill_null(False))[texts.text_of_word]
                 removed = sum_spans(gone.astype(np.int64), texts.words_from)
                 last = np.append(texts.starts[1:], 0)
                 final = texts.words_from[1:][n > 0] - 1
