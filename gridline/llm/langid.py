@@ -1,9 +1,13 @@
 """Language identification with error-correcting output codes.
 
 Each language has a codeword of bits. For each bit, one binary classifier tells from byte
-n-grams whether a text's language has a 1 or a 0 there. The language whose codeword costs the
-least loss wins, so a few wrong bits do not change the answer. Bits that separate the languages
-well count for more. A text whose best two languages cost about the same is flagged as ambiguous.
+n-grams whether a text's language has a 1 or a 0 there. The language whose codeword agrees best with
+all bits wins, so a few wrong bits do not change the answer. Bits that separate the languages well
+count for more.
+
+Agreement is a mean over a text's letters, so it does not grow with the text. How far the best
+language leads the second is compared with the lead that the language's own texts have. A text
+half in another language, in a language never learned or in none leads by far less and is flagged.
 """
 
 from __future__ import annotations
@@ -21,21 +25,25 @@ from gridline.llm.arrays import LOWER, Texts, over_texts, slices, sum_spans
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-LEAST_CONFIDENCE = 0.5
+# Three tenths of a text in another language lower its lead to this share of the usual one.
+LEAST_CONFIDENCE = 0.4
 # Byte trigrams overlap, so three of them carry about the evidence of one.
-EVIDENCE = 1 / 3
+OVERLAP = 3
+LETTERS = np.isin(np.arange(256), [*range(0x61, 0x7B), *range(0x80, 0x100)])
 
 
 def trigrams(texts: Texts) -> np.ndarray:
-    """A bucket for the three bytes from each position; BUCKETS where they would leave the text."""
-    data = np.zeros(len(texts.data) + 2, np.uint32)
-    data[:-2] = LOWER[texts.data]
-    joined = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
+    """A bucket for each letter byte and the bytes beside it; BUCKETS for all other bytes.
+
+    Beyond the ends of a text there is white space.
+    """
+    data = LOWER[texts.data].astype(np.uint32)
+    before, after = np.roll(data, 1), np.roll(data, -1)
+    full = texts.offsets[1:] > texts.offsets[:-1]
+    before[texts.offsets[:-1][full]] = after[texts.offsets[1:][full] - 1] = 0x20
+    joined = before | data << np.uint32(8) | after << np.uint32(16)
     buckets = ((joined * np.uint32(0x9E3779B1)) >> np.uint32(17)).astype(np.int32)
-    ends = texts.offsets[1:]
-    for back in (1, 2):
-        buckets[(ends - back)[ends >= back]] = BUCKETS
-    return buckets
+    return np.where(LETTERS[data], buckets, np.int32(BUCKETS))
 
 
 def has_letter(texts: Texts) -> np.ndarray:
@@ -60,27 +68,40 @@ def codewords(languages: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """weights: log-odds of each bit by n-gram bucket; importance: how well each bit separates."""
+    """agreement: of each n-gram bucket with each language's codeword, over all bits.
+
+    lead: what an n-gram of each language adds on average to its lead over the next language;
+    spread: the standard deviation of that.
+    """
 
     languages: list[str]
-    codes: np.ndarray
-    weights: np.ndarray
-    importance: np.ndarray
+    agreement: np.ndarray
+    lead: np.ndarray
+    spread: np.ndarray
+
+    def predict(self, texts: Texts) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and ambiguity of each text.
 
-    def predict(self, texts: Texts) -> tuple[list[str], np.ndarray]:
-        """Language and confidence of each text."""
+        The score is the text's lead as a share of the usual one, at most 1. A text is ambiguous if
+        the lead falls short of LEAST_CONFIDENCE by more than a standard error, which is large
+        for short texts.
+        """
+        lettered = has_letter(texts)
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         grams = trigrams(texts)
-        loss = np.zeros((len(texts), len(self.languages)))
-        for bit, importance in enumerate(self.importance):
-            margin = EVIDENCE * sum_spans(self.weights[bit][grams], texts.offsets)
-            loss += importance * np.logaddexp(0, -margin[:, None] * self.codes[None, :, bit])
-        best = loss.argmin(1)
-        odds = np.exp(loss.min(1, keepdims=True) - loss)
-        lettered = has_letter(texts)
-        score = np.where(lettered, 1 / odds.sum(1), 0.0)
-        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score
+        n = np.maximum(sum_spans((grams < BUCKETS).astype(np.int64), texts.offsets), 1)
+        total = np.stack([sum_spans(own[grams], texts.offsets) for own in self.agreement], axis=1) / n[:, None]
+        best = total.argmax(1)
+        if len(self.languages) == 1:
+            share = error = lettered.astype(float)
+        else:
+            ranked = np.sort(total, axis=1)
+            share = (ranked[:, -1] - ranked[:, -2]) / self.lead[best]
+            error = self.spread[best] / self.lead[best] * np.sqrt(OVERLAP / n)
+        score = np.where(lettered, np.clip(share, 0, 1), 0.0)
+        return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score,
+                ~lettered | (share + error < LEAST_CONFIDENCE))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -114,24 +135,36 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     table[rows, np.asarray(counts["bucket"], dtype=np.int64)] += np.asarray(counts["n"])
     shares = table / table.sum(1, keepdims=True) if languages else table
     codes = codewords(len(languages))
-    weights = np.zeros((codes.shape[1], BUCKETS + 1), np.float32)
-    importance = np.ones(codes.shape[1])
-    for bit in range(codes.shape[1]):
-        ones, zeros = (shares[codes[:, bit] == side].mean(0) for side in (1, -1))
-        weights[bit, :BUCKETS] = np.log(ones / zeros)
-        importance[bit] = ((ones - zeros) * np.log(ones / zeros)).sum()
-    return LanguageModel(languages, codes, weights, importance * len(importance) / max(importance.sum(), 1e-9))
+    agreement = np.zeros((len(languages), BUCKETS + 1))
+    separation = 0.0
+    for bit in codes.T:
+        ones, zeros = (shares[bit == side].mean(0) for side in (1, -1))
+        odds = np.log(ones / zeros)
+        importance = ((ones - zeros) * odds).sum()
+        agreement[:, :BUCKETS] += importance * np.outer(bit, odds)
+        separation += importance
+    agreement /= max(separation, 1e-9)
+    lead, spread = np.ones((2, len(languages)))
+    for i, own in enumerate(shares if len(languages) > 1 else ()):
+        expected = agreement[:, :BUCKETS] @ own
+        expected[i] = -np.inf
+        ahead = agreement[i, :BUCKETS] - agreement[expected.argmax(), :BUCKETS]
+        lead[i] = max(own @ ahead, 1e-9)
+        spread[i] = np.sqrt(own @ (ahead - lead[i]) ** 2)
+    return LanguageModel(languages, agreement, lead, spread)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score (0 to 1) and ambiguous for every row of ``docs``.
 
-    A null text or one without a letter is ``und`` with score 0. The prediction sees the text alone.
+    A text that is null or without a letter is ``und``, with score 0 and ambiguous; so is every text
+    if no language was learned. With a single language learned, every text with a letter is in it.
+    Repeated rows get repeated results, an empty table an empty one. The prediction sees the text alone.
     """
     def make(rows: pa.RecordBatch, texts: Texts) -> dict:
-        names, score = model.predict(texts)
+        names, score, ambiguous = model.predict(texts)
         return {"doc_id": rows.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score,
-                "ambiguous": score < LEAST_CONFIDENCE}
+                "ambiguous": ambiguous}
 
     return over_texts(docs.select("doc_id", "text"), make,
                       "doc_id long, lang_pred string, score double, ambiguous boolean")
@@ -142,7 +175,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):
-                yield rows.filter(pa.array(model.predict(texts)[1] >= LEAST_CONFIDENCE))
+                yield rows.filter(pa.array(~model.predict(texts)[2]))
 
     return docs.mapInArrow(run, docs.schema)
 

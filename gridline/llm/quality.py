@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from gridline.llm.arrays import BYTE_VALUES, LOWER, Texts, hash_spans, mix, over_texts, slices
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 MAX_RATED = 20_000
-LEAST_TOP = 0.6
+LEAST_TOP = 0.7
 EPOCHS = 12
 STEP = 0.4
-PENALTY = 1e-5
-# A feature speaks against a text if the mean grade of its texts is so many standard errors below the mean of all.
-LEAST_SIGNAL = 4
+THRESHOLD_STEP = 1.0
+# Pull of every weight towards 0, which a feature must outweigh to count.
+PENALTY = 1e-3
+# A feature takes part if the mean grade of its texts, of which there are some, is so many standard errors
+# below the mean of all. The penalty then sorts out those that are low by chance.
+LEAST_SIGNAL = 2.5
+LEAST_TEXTS = 3
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -58,11 +62,11 @@ class GradeModel:
     def above(self, texts: Texts) -> np.ndarray:
         """For each text the probabilities that its grade exceeds 0, 1, ..."""
         buckets, begins = features(texts)
-        score = span_means(self.weights[buckets], begins)
+        score = span_sums(self.weights[buckets], begins)
         return 1 / (1 + np.exp(self.thresholds[None, :] - score[:, None]))
 
 
-def span_means(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+def span_sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     total = np.append(0, np.cumsum(values, dtype=np.float64))
     return np.diff(total[begins])
 
@@ -71,7 +75,8 @@ def fit_grades(buckets: np.ndarray, begins: np.ndarray, grades: np.ndarray) -> G
     """Stochastic gradient descent with steps adapted to each weight.
 
     Weights stay at 0 or below. So a text has the top grade until something in it lowers that,
-    and short and long texts are equal.
+    and short and long texts are equal. Thresholds move fast enough to part: a middle grade between
+    close ones would never be the likeliest.
     """
     levels = int(grades.max(initial=0))
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-3)
@@ -89,10 +94,10 @@ def fit_grades(buckets: np.ndarray, begins: np.ndarray, grades: np.ndarray) -> G
             above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -30, 30)))
             error = above - (grades[batch][:, None] > np.arange(levels))
             touched, where = np.unique(own, return_inverse=True)
-            slope = np.bincount(where, error.sum(1)[owner]) / len(batch) + PENALTY * weights[touched]
+            slope = np.bincount(where, error.sum(1)[owner]) / len(batch)
             seen[touched] += slope ** 2
-            weights[touched] = np.minimum(weights[touched] - STEP * slope / np.sqrt(seen[touched]), 0)
-            thresholds = np.maximum.accumulate(thresholds + 0.05 * error.mean(0))
+            weights[touched] = np.minimum(weights[touched] - STEP * (slope - PENALTY) / np.sqrt(seen[touched]), 0)
+            thresholds = np.maximum.accumulate(thresholds + THRESHOLD_STEP * error.mean(0))
     return GradeModel(weights.astype(np.float32), thresholds)
 
 
@@ -121,7 +126,8 @@ def faults(rated: DataFrame) -> np.ndarray:
     texts[where], total[where] = np.asarray(found["texts"]), np.asarray(found["total"])
     mean, square = total[BUCKETS:] / np.maximum(texts[BUCKETS:], 1)
     spread = np.sqrt(max(square - mean ** 2, 0))
-    return (texts * mean - total > LEAST_SIGNAL * spread * np.sqrt(texts))[:BUCKETS]
+    low = texts * mean - total > LEAST_SIGNAL * spread * np.sqrt(texts)
+    return (low & (texts >= LEAST_TEXTS))[:BUCKETS]
 
 
 def learn_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> GradeModel:
@@ -153,7 +159,10 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED
 
 
 def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
-    """doc_id, expected_grade, top_probability and kept for every row; a null text is never kept."""
+    """doc_id, expected_grade, top_probability and kept for every row, repeated ones too.
+
+    A text that is null or without words is never kept; an empty table gives an empty result.
+    """
     def make(rows: pa.RecordBatch, texts: Texts) -> dict:
         above = model.above(texts)
         top = above[:, -1] if above.shape[1] else np.ones(len(texts))
@@ -165,7 +174,7 @@ def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
 
 
 def keep_top_grade(docs: DataFrame, model: GradeModel) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have words and are more likely than not of the top grade."""
+    """The rows of ``docs``, unchanged, that have words and are likely (LEAST_TOP) of the top grade."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch):

@@ -1,9 +1,11 @@
 """Quality rules: counted properties of a text, and its distance from the texts of each language.
 
 Every language has a reference of two histograms over the corpus: kinds of characters, and its
-most common words with all others in one bin. A text is kept if, for some language, both its
-histograms lie within a fixed Jensen-Shannon distance of the reference. Short texts have ragged
-histograms, so a histogram counts only from a least number of bytes or words on.
+most common words in groups of about equal use, with all other words in one more bin. A text is
+kept if, for some language, both its histograms lie near the reference by Jensen-Shannon distance.
+For words, near means well below the distance of a text that has no common word of the language.
+Short texts have ragged histograms, so a histogram counts only from a least number of bytes or
+words on.
 """
 
 from __future__ import annotations
@@ -19,12 +21,15 @@ from pyspark.sql import functions as F
 
 from gridline.llm.arrays import BYTE_VALUES, Texts, hash_spans, over_texts, repeated, slices, sum_spans
 
-COMMON_WORDS = 40
+COMMON_WORDS = 100
+# Few groups keep the histogram of a text of LEAST_WORDS words steady.
+WORD_GROUPS = 8
 WORD_BUCKETS = 1 << 14
 LEAST_BYTES = 200
 LEAST_WORDS = 60
 CHARACTER_LIMIT = 0.25
-WORD_LIMIT = 0.45
+# Share of the distance of a text without any common word.
+WORD_LIMIT = 0.7
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 # Kinds of bytes: 0 other signs, 1 small letters, 2 capitals, 3 digits, 4 white space, 5 the marks of
@@ -61,11 +66,27 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Reference:
-    """kinds: share of each kind of byte; bins: for each word bucket its bin; words: share of each bin."""
+    """kinds: share of each kind of byte; bins: for each word bucket its bin; words: share of each bin.
+
+    word_limit: the largest distance of words at which a text counts as near.
+    """
 
     kinds: np.ndarray
     bins: np.ndarray
     words: np.ndarray
+    word_limit: float
+
+
+def word_reference(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Bin of each word bucket, share of each bin and limit of distance, from a language's word counts."""
+    common = np.argsort(-words, kind="stable")[:COMMON_WORDS]
+    before = np.cumsum(words[common]) - words[common]
+    bins = np.full(len(words), WORD_GROUPS)
+    bins[common] = before * WORD_GROUPS // words[common].sum()
+    bins[words == 0] = WORD_GROUPS
+    shares = np.bincount(bins, words, WORD_GROUPS + 1) / words.sum()
+    without = distance(np.eye(WORD_GROUPS + 1)[-1:], shares)[0]
+    return bins, shares, WORD_LIMIT * without
 
 
 def learn_references(docs: DataFrame) -> dict[str, Reference]:
@@ -98,10 +119,7 @@ def learn_references(docs: DataFrame) -> dict[str, Reference]:
         kinds, words = table[:N_KINDS], table[N_KINDS:]
         if not kinds.sum() or not words.sum():
             continue
-        common = np.argsort(-words, kind="stable")[:COMMON_WORDS]
-        bins = np.full(WORD_BUCKETS, COMMON_WORDS)
-        bins[common] = np.arange(COMMON_WORDS)
-        references[name] = Reference(kinds / kinds.sum(), bins, np.bincount(bins, words, COMMON_WORDS + 1) / words.sum())
+        references[name] = Reference(kinds / kinds.sum(), *word_reference(words))
     return references
 
 
@@ -112,8 +130,8 @@ def divergences(texts: Texts, references: dict[str, Reference]) -> tuple[np.ndar
     characters, words = np.zeros((2, len(texts), len(references)))
     for i, reference in enumerate(references.values()):
         characters[:, i] = distance(kinds, reference.kinds)
-        where = texts.text_of_word * (COMMON_WORDS + 1) + reference.bins[buckets]
-        found = np.bincount(where, minlength=len(texts) * (COMMON_WORDS + 1)).reshape(len(texts), -1)
+        where = texts.text_of_word * (WORD_GROUPS + 1) + reference.bins[buckets]
+        found = np.bincount(where, minlength=len(texts) * (WORD_GROUPS + 1)).reshape(len(texts), -1)
         words[:, i] = distance(found, reference.words)
     characters[np.diff(texts.offsets) < LEAST_BYTES] = 0
     words[texts.word_counts < LEAST_WORDS] = 0
@@ -150,7 +168,8 @@ def apply_rules(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated windows of five words.
     kept: not base_failed, and near the reference of some language. A null text has no words and
-    fails; without references, distances reject nothing.
+    fails; without references, distances reject nothing. Repeated rows get repeated results, an empty
+    table an empty one.
     """
     def make(rows: pa.RecordBatch, texts: Texts) -> dict:
         n = texts.word_counts.astype(np.int64)
@@ -159,7 +178,8 @@ def apply_rules(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
         repeats = repeated_window_words(texts)
         failed = (n < 10) | (100 * repeats > 20 * n)
         characters, words = divergences(texts, references)
-        near = ((characters <= CHARACTER_LIMIT) & (words <= WORD_LIMIT)).any(1) if references else ~failed
+        limits = np.array([reference.word_limit for reference in references.values()])
+        near = ((characters <= CHARACTER_LIMIT) & (words <= limits)).any(1) if references else ~failed
         return {"doc_id": rows.column("doc_id"), "n_words": n,
                 "word_chars": sum_spans(inside[texts.ends] - inside[texts.starts], texts.words_from),
                 "n_symbols": sum_spans(SYMBOLS[texts.data].astype(np.int64), texts.offsets),
