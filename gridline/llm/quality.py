@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridline.llm.arrays import BYTE_VALUES, LOWER, Texts, hash_spans, mix, over_texts, slices
+from gridline.llm.arrays import LOWER, Texts, mix, over_texts, slices
 
 BUCKETS = 1 << 20
 MAX_RATED = 20_000
@@ -32,6 +32,15 @@ LEAST_SIGNAL = 2.5
 LEAST_TEXTS = 3
 
 
+def joined_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` (up to 7) bytes of each span as one number; shorter spans end in zeros."""
+    joined = np.zeros(len(starts), np.uint64)
+    for k in range(n):
+        inside = starts + k < ends
+        joined[inside] |= data[starts[inside] + k].astype(np.uint64) << np.uint64(8 * k)
+    return joined
+
+
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The feature buckets that occur in each text, each once, and for each text the number before it.
 
@@ -40,12 +49,12 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """
     starts, ends, owner = texts.starts, texts.ends, texts.text_of_word
     words = texts.word_hashes(lower=True)
-    small = BYTE_VALUES[LOWER[texts.data]]
-    heads = [mix(hash_spans(small, starts, np.minimum(starts + n, ends)) + np.uint64(n)) for n in (5, 6)]
-    tails = hash_spans(BYTE_VALUES[texts.data], np.maximum(ends - 3, starts), ends)
+    six = joined_bytes(LOWER[texts.data], starts, ends, 6)
+    heads = [mix((six & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) for n in (5, 6)]
+    tails = joined_bytes(texts.data, np.maximum(ends - 3, starts), ends, 3)
     again = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
     again = np.flatnonzero(5 * np.bincount(owner[1:][again], minlength=len(texts)) > texts.word_counts)
-    kinds = (words, *heads, mix(tails + np.uint64(3)), np.full(len(again), 1, np.uint64))
+    kinds = (words, *heads, mix(tails + np.uint64(3 << 56)), np.full(len(again), 1, np.uint64))
     buckets = np.concatenate([k % np.uint64(BUCKETS) for k in kinds]).astype(np.int64)
     owners = np.concatenate([owner, owner, owner, owner, again])
     found = np.unique(owners * BUCKETS + buckets)
