@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridline.jobs.common import Inputs
 from gridline.operators import merge
-from gridline.plans import dominance, explore, forecast, ingest, loads, presentation, race_reports, ratings
+from gridline.plans import (dominance, explore, forecast, ingest, lap_reports, loads, presentation, race_reports,
+                            ratings, records)
 from gridline.tables import sinks
 
 
@@ -213,3 +214,39 @@ def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a podium for every starter of the later seasons, learned from earlier ones."""
     i = Inputs(spark, root)
     return forecast.podium_forecast(_loaded(i, "results"), ingest.races_table(i["races"], None, i.now), FORECAST_SEASON)
+
+
+def race_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed time of every driver after every lap, with gaps, from processed lap times."""
+    return lap_reports.race_trace(_loaded(Inputs(spark, root), "lap_times"))
+
+
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Every pass on the track, from processed lap times and pit stops."""
+    i = Inputs(spark, root)
+    return lap_reports.overtakes(_loaded(i, "lap_times"), _loaded(i, "pit_stops"))
+
+
+def safety_car_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which a whole field was slowed, from processed lap times."""
+    return lap_reports.safety_car_periods(_loaded(Inputs(spark, root), "lap_times"))
+
+
+def driver_records(spark: SparkSession, root: str) -> DataFrame:
+    """The record book of all drivers over all seasons. Race results are computed once and saved in between."""
+    i = Inputs(spark, root)
+    rows = sinks.stage(merge.state_at(presentation.race_results_history(i.landing, None, i.source, i.now)), "race_results")
+    return records.driver_records(rows, ingest.races_table(i["races"], None, i.now),
+                                  presentation.season_standings(rows, ["driver_name", "driver_nationality"]))
+
+
+def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers of the same team compared season by season, from processed results and qualifying."""
+    i = Inputs(spark, root)
+    return records.teammate_duels(_loaded(i, "results"), ingest.races_table(i["races"], None, i.now), _loaded(i, "qualifying"))
+
+
+def standings_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery changed in the driver standings. Row versions are saved, as two steps read them."""
+    i = Inputs(spark, root)
+    return records.standings_changes(sinks.stage(presentation.race_results_history(i.landing, None, i.source, i.now), "versions"))
