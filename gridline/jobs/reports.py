@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridline.jobs.common import Inputs
 from gridline.operators import merge
-from gridline.plans import (dominance, explore, forecast, ingest, lap_reports, loads, presentation, race_reports,
-                            ratings, records)
+from gridline.plans import (dominance, explore, forecast, ingest, lap_reports, loads, pipelines, presentation,
+                            race_reports, ratings, records)
 from gridline.tables import sinks
 
 
@@ -20,27 +20,39 @@ def _calc_weighted(i: Inputs) -> DataFrame:
     return presentation.calculated_race_results_weighted(i.landing, None, i.source, i.now)
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as read back from a new presentation table, partitioned as the daily merges expect it."""
+    spark = rows.sparkSession
+    table = f"{loads.new_database(spark, 'presentation')}.{name}"
+    if name == "calculated_race_results":
+        sinks.create_table(spark, table, pipelines.CALCULATED_DDL, partition_by="race_id")
+        sinks.overwrite_partitions(rows, table, "race_id")
+    else:
+        sinks.write_table_partitioned(rows, table, pipelines.PRESENTATION_KEYS[name][1])
+    return spark.table(table).select(*rows.columns)
+
+
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Denormalised results after every delivery, merged on driver name and race."""
-    return _rr(Inputs(spark, root))
+    """Save the denormalised results after every delivery, merged on driver name and race."""
+    return _saved(_rr(Inputs(spark, root)), "race_results")
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Driver standings kept current batch by batch (touched seasons recomputed)."""
+    """Save the driver standings as kept current batch by batch (touched seasons recomputed)."""
     i = Inputs(spark, root)
-    return presentation.driver_standings(i.landing, None, i.source, i.now)
+    return _saved(presentation.driver_standings(i.landing, None, i.source, i.now), "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Team standings kept current batch by batch (touched seasons recomputed)."""
+    """Save the team standings as kept current batch by batch (touched seasons recomputed)."""
     i = Inputs(spark, root)
-    return presentation.constructor_standings(i.landing, None, i.source, i.now)
+    return _saved(presentation.constructor_standings(i.landing, None, i.source, i.now), "constructor_standings")
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Top-ten finishes scored eleven minus position, merged on driver and race."""
+    """Save top-ten finishes scored eleven minus position, merged on driver and race."""
     i = Inputs(spark, root)
-    return presentation.calculated_race_results(i.landing, None, i.source, i.now)
+    return _saved(presentation.calculated_race_results(i.landing, None, i.source, i.now), "calculated_race_results")
 
 
 def standings_all_batches(spark: SparkSession, root: str) -> DataFrame:

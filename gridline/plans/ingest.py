@@ -209,9 +209,3 @@ def continue_fact_history(stored: DataFrame | None, deliveries: DataFrame, feed:
     rows = rows.select(*spec.columns).withColumn("_b", F.col("file_date"))
     base = stored.select(*spec.columns) if stored is not None else None
     return merge.replay_upserts(rows, spec.keys, batch="_b", base=base)
-
-
-def continue_fact_table(stored: DataFrame | None, deliveries: DataFrame, feed: str, data_source: str,
-                        now) -> DataFrame:
-    hist = continue_fact_history(stored, deliveries, feed, data_source, now)
-    return merge.expand(merge.state_at(hist)).select(*FEEDS[feed].columns)
