@@ -60,10 +60,12 @@ def write_table_overwrite(df: DataFrame, table: str) -> None:
 def clustered(df: DataFrame, by: str) -> DataFrame:
     """Rows of one partition value brought to one task, so each folder gets one file.
 
-    Rows without a value have no such bound, so they are spread over several tasks.
+    Rows without a value have no such bound, so they are spread over several tasks. The number of
+    tasks is stated, since few bytes may still make many files, and one task would write them all.
     """
     spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TASKS))
-    return df.repartition(F.col(by), F.when(F.col(by).isNull(), spread))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, F.col(by), F.when(F.col(by).isNull(), spread))
 
 
 def write_table_partitioned(df: DataFrame, table: str, by: str) -> None:

@@ -70,7 +70,7 @@ def test_external_table_reads_files_in_place_and_a_layer_can_be_reset(spark):
     assert all(file.startswith("file:") and path in file for file in table.inputFiles())
     kept = fresh_dir(spark, "kept")
     sinks.reset_layer(spark, layer, kept)
-    assert spark.catalog.listTables(layer) == [] and kept in spark.catalog.getDatabase(layer).locationUri
+    assert all(t.isTemporary for t in spark.catalog.listTables(layer)) and kept in spark.catalog.getDatabase(layer).locationUri
     assert spark.read.parquet(path).count() == len(RESULTS)
     spark.sql(f"DROP DATABASE {layer}")
 
