@@ -175,3 +175,18 @@ def test_chances_of_a_byte_add_up_to_one():
     contexts = np.tile(np.arange(mixing.ORDERS, dtype=np.uint32)[:, None], 256)
     steps = mixing.Steps(contexts, np.arange(256), np.full(256, 8), np.ones(256, bool), np.arange(256))
     assert np.exp(mixer.score(steps, 256)).sum() == pytest.approx(1)
+
+
+def test_memory_of_a_few_texts_does_not_grow_with_the_word_list():
+    """Numbered words, made up for the test."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    words = pa.array([b"made-up-%08d" % i for i in range(200_000)])
+    vocabulary = mixing.code_words(words.slice(0, 9), np.ones((1, 9)), np.array([9.0]), np.array([1.0]))
+    tracemalloc.start()
+    next(vocabulary.steps(words, np.arange(500), np.array([500])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
