@@ -190,3 +190,19 @@ def test_memory_of_a_few_texts_does_not_grow_with_the_word_list():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60e6
+
+
+def test_late_training_text_still_refines_the_weights():
+    """Random counters and steps, made up for the test."""
+    import numpy as np
+    rng = np.random.default_rng(2)
+    mixer = mixing.blank_mixer()
+    mixer.counts[:] = rng.integers(0, 9, mixer.counts.shape)
+    def steps(code):
+        contexts = rng.integers(0, 1 << 32, (mixing.ORDERS, 9000), np.uint32)
+        return mixing.Steps(contexts, np.full(9000, code), np.full(9000, 4), np.zeros(9000, bool), np.zeros(9000, np.int64))
+    early = [steps(3) for _ in range(9)]
+    n, weights = mixing.refined_weights(mixer, early)
+    longer, changed = mixing.refined_weights(mixer, early + [steps(12)])
+    assert (n, longer) == (81000, 90000)
+    assert np.abs(changed - weights).max() > 1e-3
