@@ -132,3 +132,20 @@ def test_replay_with_a_heavily_repeated_key(spark, monkeypatch):
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {(1, "x2"): 300_000, (5, "y2"): 1}
     assert out.count() == 900_000
+
+
+def exchanges_of_whole_rows(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("Aggregate [")
+
+
+def test_replay_folds_copies_only_where_a_key_has_many(spark, monkeypatch):
+    batches = spark.createDataFrame([(1, "a", "1")] * 5 + [(1, "b", "2"), (2, "c", "1")], "k int, v string, b string")
+    def table():
+        hist = merge.replay_upserts(batches, ["k"], batch="b")
+        return exchanges_of_whole_rows(hist), sorted(tuple(r) for r in merge.expand(merge.state_at(hist)).select("k", "v").collect())
+    plain, rows = table()
+    monkeypatch.setattr(merge, "MANY_ROWS", 4)
+    folded, same = table()
+    assert plain == 0 and folded > 0
+    assert rows == same == [(1, "b")] * 5 + [(2, "c")]
