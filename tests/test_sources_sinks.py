@@ -107,3 +107,17 @@ def test_feed_folder_prunes_deliveries(spark, tmp_path):
     assert dict(got.dtypes)["file_date"] == "string"
     assert [r["raceId"] for r in got.collect()] == [2]
     assert "PartitionFilters: [isnotnull(file_date" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_partitioned_table_knows_its_partitions_and_leaves_nothing_on_failure(spark):
+    from gridline.plans import loads
+    db = loads.new_database(spark, "made_up")
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (1, "d")], "k int, v string")
+    sinks.write_table_partitioned(rows, f"{db}.t", "k")
+    assert sorted(r[0] for r in sinks.list_partitions(spark, f"{db}.t").collect()) == [
+        f"k={v}" for v in ("1", "2", sinks.DEFAULT_PARTITION)]
+    assert sorted(map(tuple, spark.table(f"{db}.t").select("v", "k").collect())) == [("a", 1), ("b", None), ("c", 2), ("d", 1)]
+    bad = rows.withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("made up"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="made up"):
+        sinks.write_table_partitioned(bad, f"{db}.u", "k")
+    assert not spark.catalog.tableExists(f"{db}.u")
