@@ -184,7 +184,7 @@ def test_memory_of_a_few_texts_does_not_grow_with_the_word_list():
     import numpy as np
     import pyarrow as pa
     words = pa.array([b"made-up-%08d" % i for i in range(200_000)])
-    vocabulary = mixing.code_words(words.slice(0, 9), np.ones((1, 9)), np.array([9.0]), np.array([1.0]))
+    vocabulary = mixing.code_words(words.slice(0, 9), np.ones((9, 1)), np.array([9.0]), np.array([1.0]))
     tracemalloc.start()
     next(vocabulary.steps(words, np.arange(500), np.array([500])))
     peak = tracemalloc.get_traced_memory()[1]
