@@ -1,5 +1,8 @@
 """Readers and writers round-trip real files in fresh folders."""
 
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -121,3 +124,17 @@ def test_new_partitioned_table_knows_its_partitions_and_leaves_nothing_on_failur
     with pytest.raises(Exception, match="made up"):
         sinks.write_table_partitioned(bad, f"{db}.u", "k")
     assert not spark.catalog.tableExists(f"{db}.u")
+
+
+def test_partition_values_have_one_file_each(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS sinks_test")
+    for table in ("sinks_test.saved_files", "sinks_test.declared_files"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    sinks.create_table(spark, "sinks_test.declared_files", "v STRING, y BIGINT", partition_by="y")
+    rows = spark.range(40).select(F.lit("a").alias("v"), (F.col("id") % 4).alias("y"))
+    sinks.write_table_partitioned(rows, "sinks_test.saved_files", "y")
+    sinks.add_partitions(rows, "sinks_test.declared_files", "y")
+    for table in ("sinks_test.saved_files", "sinks_test.declared_files"):
+        assert rows_of(spark.table(table)) == rows_of(rows)
+        for file in spark.table(table).inputFiles():
+            assert len(list(Path(unquote(urlparse(file).path)).parent.iterdir())) == 1
