@@ -138,3 +138,9 @@ def test_partition_values_have_one_file_each(spark):
         assert rows_of(spark.table(table)) == rows_of(rows)
         for file in spark.table(table).inputFiles():
             assert len(list(Path(unquote(urlparse(file).path)).parent.iterdir())) == 1
+
+
+def test_jobs_list_folders_with_few_tasks(spark):
+    before = spark.conf.get(sinks.LISTING)
+    assert sinks.lists_folders(lambda session: session.conf.get(sinks.LISTING))(spark) == str(sinks.LISTING_TASKS)
+    assert spark.conf.get(sinks.LISTING) == before
