@@ -1,9 +1,12 @@
 """Property: a replay of random batches equals merging them one at a time."""
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gridline.operators import merge
+from gridline.plans import ingest, lap_reports
 from tests import sequential
 from tests.util import rows_of
 
@@ -49,3 +52,20 @@ def test_column_replay_equals_one_at_a_time(spark, rows):
     expected = spark.createDataFrame([tuple(r[c] for c in cols) for r in table],
                                      "k BIGINT, name STRING, score INT, created_date TIMESTAMP, updated_date TIMESTAMP")
     assert rows_of(got, cols) == rows_of(expected, cols)
+
+
+def test_rows_of_a_race_stay_in_one_place(spark):
+    laps = [(1, 7, 1, 3, "1:30.000", 90_000, "2021-01-01"), (1, 7, 1, 3, "1:30.000", 90_000, "2021-01-01"),
+            (1, 7, 1, 2, "1:31.000", 91_000, "2021-01-08"), (1, 8, 1, 1, None, 89_000, "2021-01-08"),
+            (1, None, 1, 4, None, 95_000, "2021-01-01"), (1, None, 1, 4, None, 95_000, "2021-01-01"),
+            (1, None, 1, 5, None, 96_000, "2021-01-08"), (None, 7, 1, 6, None, 97_000, "2021-01-08"),
+            # This delivery is refused: two of its rows match one stored row.
+            (1, 8, 1, 9, None, 80_000, "2021-01-15"), (1, 8, 1, 9, None, 80_001, "2021-01-15")]
+    raw = spark.createDataFrame(laps, "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, "
+                                      "milliseconds INT, file_date STRING")
+    now = dt.datetime(2021, 2, 1)
+    placed = ingest.fact_table(raw, "lap_times", None, "made up", now, together="race_id")
+    assert rows_of(placed) == rows_of(ingest.fact_table(raw, "lap_times", None, "made up", now))
+    assert placed.where("file_date = '2021-01-15'").isEmpty() and placed.count() == 7
+    for report in (lap_reports.race_trace(placed), lap_reports.safety_car_periods(placed)):
+        assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
