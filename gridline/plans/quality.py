@@ -76,8 +76,11 @@ def validate_raw_results(results: DataFrame, file_date: str) -> DataFrame:
 
 
 def duplicate_lap_rows(lap_times: DataFrame) -> DataFrame:
-    """Lap keys delivered more than once in one delivery, with copies and distinct values."""
-    return (lap_times.groupBy("file_date", "raceId", "driverId", "lap")
+    """Lap keys delivered more than once in one delivery, with copies and distinct values.
+
+    Rows of a lap are brought together first, so that counting its distinct values needs no second shuffle.
+    """
+    return (lap_times.repartition("raceId", "driverId", "lap").groupBy("file_date", "raceId", "driverId", "lap")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(F.struct("position", "time", "milliseconds")).alias("distinct_values"))
             .where(F.col("copies") > 1))

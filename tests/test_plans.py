@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridline.jobs import checks, reports, tables
-from gridline.plans import ingest, loads
+from gridline.plans import ingest, loads, quality
 from gridline.sources import files, raw
 
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -67,3 +67,12 @@ def test_scan_table_by_name_or_path(spark, tmp_path):
     assert files.scan_table(spark, p).count() == 3
     spark.range(4).createOrReplaceTempView("scan_named")
     assert files.scan_table(spark, "scan_named").count() == 4
+
+
+def test_repeated_laps_are_shuffled_once(spark):
+    laps = spark.createDataFrame([("2021-01-01", 1, 7, 3, 2, "1:30.000", 90_000), ("2021-01-01", 1, 7, 3, 1, "1:30.000", 90_000),
+                                  ("2021-01-08", 1, 7, 3, 1, "1:30.000", 90_000)],
+                                 "file_date STRING, raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT")
+    found = quality.duplicate_lap_rows(laps)
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [("2021-01-01", 1, 7, 3, 2, 2)]
