@@ -78,3 +78,30 @@ def test_plan_holds_all_pieces(counts):
             assert offset == at
             at += length
         assert at <= 20
+
+
+def test_decoding_alone_needs_no_encoder():
+    import pyarrow as pa
+
+    from gridline.llm.arrays import texts_of
+    ids, counts = bpe.codec(MULTI).encode(texts_of(pa.array(["two words", "", "漢字"])))
+    spelled, sizes = bpe.speller(MULTI).decode(ids, counts)
+    assert not isinstance(bpe.speller(MULTI), bpe.PieceEncoder)
+    assert (spelled.tobytes().decode(), sizes.tolist()) == ("two words漢字", [9, 0, 6])
+
+
+def test_hashing_long_columns_takes_bounded_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from gridline.llm import arrays
+    batch = pa.record_batch({"text": ["some words " * 1000] * 400})
+    arrays._prime_powers.clear()
+    tracemalloc.start()
+    try:
+        for _, texts in arrays.slices(batch):
+            texts.word_hashes()
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
