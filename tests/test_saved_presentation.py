@@ -9,7 +9,7 @@ from tests.util import rows_of
 
 
 @pytest.mark.parametrize("name, partition", [("race_results", "race_id"), ("driver_standings", "race_year"),
-                                             ("constructor_standings", "race_year"), ("calculated_race_results", "race_id")])
+                                             ("constructor_standings", "race_year"), ("calculated_race_results", "race_year")])
 def test_saved_table_holds_the_replayed_rows(spark, data_dir, name, partition):
     spark.conf.set("spark.gridline.clock", "2024-05-01 00:00:00")
     try:
