@@ -144,3 +144,17 @@ def test_jobs_list_folders_with_few_tasks(spark):
     before = spark.conf.get(sinks.LISTING)
     assert sinks.lists_folders(lambda session: session.conf.get(sinks.LISTING))(spark) == str(sinks.LISTING_TASKS)
     assert spark.conf.get(sinks.LISTING) == before
+
+
+def test_small_partitions_are_written_without_a_process_for_each(spark):
+    """Spark's own writer starts processes to set the rights of each file; names of its files hold the id of the job."""
+    from gridline.plans import loads
+    table = f"{loads.new_database(spark, 'many')}.t"
+    rows = spark.range(90).select(F.col("id").cast("string").alias("v"), F.timestamp_seconds("id").alias("at"),
+                                  F.when(F.col("id") % 30 > 0, F.col("id") % 30).alias("k"))
+    for write in (sinks.write_table_partitioned, sinks.overwrite_partitions, sinks.write_table_partitioned):
+        write(rows, table, "k")
+        assert rows_of(spark.table(table)) == rows_of(rows)
+        files = [Path(unquote(urlparse(f).path)) for f in spark.table(table).inputFiles()]
+        assert len({f.parent for f in files}) == 30
+        assert {f.name.count("-") for f in files} == {1}
