@@ -7,7 +7,8 @@ are solved for at once: least squared errors plus the sum of squared effects.
 The graph of drivers and cars is first reduced to one edge for each pair. Eliminating the cars
 leaves one equation for each driver, which conjugate gradients solve. A step sends every
 driver's value to the cars and back, as two joins with groupings, and only four sums reach the
-Spark driver.
+Spark driver. The joins are told to merge sorted rows, since a broadcast in each of many steps
+would pass all values through the Spark driver over and over.
 """
 
 from __future__ import annotations
@@ -61,13 +62,13 @@ def car_adjusted_ratings(finishes: DataFrame, tolerance: float = TOLERANCE) -> D
 
 def _with_product(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, dict]:
     """``state`` with the product of the equations and its ``step``, and the sums that the next step needs."""
-    to_cars = edges.join(state.select("driver_id", "step"), "driver_id").groupBy("car").agg(
+    to_cars = edges.join(state.select("driver_id", "step").hint("merge"), "driver_id").groupBy("car").agg(
         F.sum(F.col("n") * F.col("step")).alias("sent"))
-    back = edges.join(to_cars, "car").groupBy("driver_id").agg(F.sum(F.col("share") * F.col("sent")).alias("back"))
+    back = edges.join(to_cars.hint("merge"), "car").groupBy("driver_id").agg(F.sum(F.col("share") * F.col("sent")).alias("back"))
     product = (F.col("finishes") + 1) * F.col("step") - F.col("back")
     sums = Observation()
     r, q, scale = F.col("residual"), F.col("product"), F.col("scale")
-    found = state.join(back, "driver_id").withColumn("product", product).drop("back").observe(
+    found = state.join(back.hint("merge"), "driver_id").withColumn("product", product).drop("back").observe(
         sums, F.sum(r * r / scale).alias("rr"), F.sum(r * q / scale).alias("rq"), F.sum(q * q / scale).alias("qq"),
         F.sum(F.col("step") * q).alias("pq"))
     return stage(found, "driver_effects"), sums.get

@@ -5,8 +5,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from gridline.plans import ratings
 from gridline.plans.forecast import podium_forecast
 from gridline.plans.ratings import car_adjusted_ratings
+from gridline.tables import sinks
 
 FINISHES = "driver_id INT, race_year INT, team_name STRING, calculated_points INT, _w LONG"
 
@@ -71,3 +73,17 @@ def test_forecast_without_past_podiums(spark):
     assert {r.probability for r in podium_forecast(results, races, 2000).collect()} == {0.5}
     never = results.selectExpr("result_id", "race_id", "driver_id", "constructor_id", "grid", "CAST(NULL AS INT) position")
     assert {r.probability for r in podium_forecast(never, races, 2016).collect()} == {0.0}
+
+
+def test_rating_steps_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def stage(df, label):
+        if label == "driver_effects":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return sinks.stage(df, label)
+
+    monkeypatch.setattr(ratings, "stage", stage)
+    finishes = spark.createDataFrame([(1, 2020, "a", 10, 1), (2, 2020, "a", 4, 1), (2, 2021, "b", 6, 1)], FINISHES)
+    assert ratings.car_adjusted_ratings(finishes).count() == 2
+    assert plans and not any("Broadcast" in plan for plan in plans)
