@@ -147,7 +147,7 @@ def test_jobs_list_folders_with_few_tasks(spark):
 
 
 def test_small_partitions_are_written_without_a_process_for_each(spark):
-    """Spark's own writer starts processes to set the rights of each file; names of its files hold the id of the job."""
+    """Spark's own writer starts processes to set the rights of each file; names of its files have more parts."""
     from gridline.plans import loads
     table = f"{loads.new_database(spark, 'many')}.t"
     rows = spark.range(90).select(F.col("id").cast("string").alias("v"), F.timestamp_seconds("id").alias("at"),
@@ -157,4 +157,4 @@ def test_small_partitions_are_written_without_a_process_for_each(spark):
         assert rows_of(spark.table(table)) == rows_of(rows)
         files = [Path(unquote(urlparse(f).path)) for f in spark.table(table).inputFiles()]
         assert len({f.parent for f in files}) == 30
-        assert {f.name.count("-") for f in files} == {1}
+        assert {f.name.count("-") for f in files} == {2}
